@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) for the topic jobs (valid UTF-8 payloads)."""
+
+READ_TOPIC_SQL = """
+SELECT topic, partition_id, msg_offset, msg_time,
+       CASE WHEN msg_key IS NOT NULL THEN decode(msg_key) END AS msg_key,
+       CASE WHEN msg_value IS NOT NULL THEN decode(msg_value) END AS msg_value
+FROM topic_messages WHERE topic IN ('words', 'access')
+"""
