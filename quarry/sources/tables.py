@@ -28,3 +28,28 @@ def text_folder(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
         c = F.col("path").startswith(folder)
         cond = c if cond is None else (cond | c)
     return df.where(cond)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a folder on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Table ``name`` of ``data_dir`` read as a stream of its Parquet files.
+
+    A table stored as a folder is streamed file by file; a table stored as one
+    file is picked out of ``data_dir`` with a file-name filter, since a file
+    stream source watches folders.
+    """
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
