@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quarry.operators.pairs import DEFAULT_HOT_ROWS, DEFAULT_SALTS, self_pairs
+from quarry.operators.pairs import self_pairs
 from quarry.session import checkpointed
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_iter: int = 50,
-             num_partitions: int | None = None) -> DataFrame:
+             num_partitions: int | None = None, nodes_per_partition: int = 200_000) -> DataFrame:
     """PageRank of every node of ``edges(src, dst)`` (a null ``dst`` marks a page
     without links).
 
@@ -24,13 +24,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
     ``src``; each round joins them with the ranks, sums contributions per target
     (partial aggregation absorbs hub pages) and writes the new ranks to the
     checkpoint folder, which cuts the lineage. The round's mean change is
-    gathered by an ``Observation`` during that same write.
+    gathered by an ``Observation`` during that same write. Unless given, the
+    number of partitions grows with the node count (``nodes_per_partition``),
+    so small graphs do not pay for many tiny tasks every round.
     """
-    spark = edges.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = edges.where(F.col("dst").isNotNull())
     nodes = edges.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
     n_nodes = nodes.count()
+    parts = num_partitions or max(1, -(-n_nodes // nodes_per_partition))
     if n_nodes == 0:
         return nodes.select("node", F.lit(1.0).alias("rank"))
     outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
@@ -53,14 +54,14 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
     return ranks
 
 
-def friend_pairs(edges: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
+def friend_pairs(edges: DataFrame, salts: int | None = None) -> DataFrame:
     """Mutual-friend counts from distinct ``(person, friend)`` list entries.
 
     Returns (a, b, mutual) for names a > b that appear together in at least one
     list and are not directly linked (neither lists the other). Lists are taken
     as given, not made symmetric. Long lists are split over salted tasks.
     """
-    together = self_pairs(edges, "person", "friend", "a", "b", hot_rows, salts).where(F.col("a") > F.col("b"))
+    together = self_pairs(edges, "person", "friend", "a", "b", salts).where(F.col("a") > F.col("b"))
     counts = together.groupBy("a", "b").agg(F.count(F.lit(1)).alias("mutual"))
     linked = edges.select(F.greatest("person", "friend").alias("a"), F.least("person", "friend").alias("b")).distinct()
     return counts.join(linked, ["a", "b"], "left_anti")

@@ -24,13 +24,11 @@ from quarry.functions.text import (
 # ---------------------------------------------------------------- weather feeds
 
 # Timestamped feed: date and time, one tab, an integer reading followed by "c".
-TSV_LINE_RE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\t(-?[0-9]+)c$"
+TSV_LINE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\t-?[0-9]+c$"
 # Fixed-width feed: eight digits yyyyMMdd directly followed by the reading.
-FIXED_LINE_RE = r"^([0-9]{8})(-?[0-9]+)$"
-
-
-def _strip_ws(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+FIXED_LINE_RE = r"^[0-9]{8}-?[0-9]+$"
+# White space stripped from both ends of a line: space, tab, LF, CR, FF, VT.
+LINE_WHITESPACE = " \t\n\r\f\u000b"
 
 
 def weather_fields(df: DataFrame) -> DataFrame:
@@ -39,21 +37,22 @@ def weather_fields(df: DataFrame) -> DataFrame:
     A line is valid when, stripped of surrounding white space, it matches its
     feed's layout and the date (and time) exists on the calendar. Fixed-width
     lines get midnight of their date. Invalid lines get null fields.
+
+    Once a line matches its layout the fields sit at fixed positions, so they
+    are cut with ``substring`` rather than further regular expressions; a
+    filter on ``valid`` is pushed below the projection and repeats this work,
+    which keeps that repetition cheap.
     """
-    s = _strip_ws(F.col("line"))
-    is_tsv = F.col("feed") == "tsv"
-    is_fixed = F.col("feed") == "fixed"
-    tsv_ok = s.rlike(TSV_LINE_RE)
-    fixed_ok = s.rlike(FIXED_LINE_RE)
+    s = F.trim(F.col("line"), F.lit(LINE_WHITESPACE))
+    tsv = (F.col("feed") == "tsv") & s.rlike(TSV_LINE_RE)
+    fixed = (F.col("feed") == "fixed") & s.rlike(FIXED_LINE_RE)
     ts = (
-        F.when(is_tsv & tsv_ok,
-               F.try_to_timestamp(F.regexp_extract(s, TSV_LINE_RE, 1), F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(is_fixed & fixed_ok,
-              F.try_to_timestamp(F.regexp_extract(s, FIXED_LINE_RE, 1), F.lit("yyyyMMdd")))
+        F.when(tsv, F.try_to_timestamp(F.substring(s, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss")))
+        .when(fixed, F.try_to_timestamp(F.substring(s, 1, 8), F.lit("yyyyMMdd")))
     ).cast("timestamp_ntz")
     value = (
-        F.when(is_tsv & tsv_ok, F.regexp_extract(s, TSV_LINE_RE, 2).try_cast("bigint"))
-        .when(is_fixed & fixed_ok, F.regexp_extract(s, FIXED_LINE_RE, 2).try_cast("bigint"))
+        F.when(tsv, F.substring(s, F.lit(21), F.length(s) - 21).try_cast("bigint"))
+        .when(fixed, F.substring(s, 9, 1 << 30).try_cast("bigint"))
     )
     return (
         df.withColumn("obs_time", ts)
