@@ -49,6 +49,19 @@ def high_scorer_ages(spark: SparkSession, data_dir: str, min_score: int = 80) ->
     return ages.join(good, "name", "left_semi").select("name", "age")
 
 
+# SQL projection and filter over the student score table.
+HIGH_SCORERS_QUERY = "SELECT name, source FROM students WHERE source >= {min_score}"
+
+
+def high_scorers(spark: SparkSession, data_dir: str, min_score: int = 80) -> DataFrame:
+    """Students scoring at least ``min_score``, selected with Spark SQL over a
+    temporary view of the parsed score arrays (repeats kept)."""
+    students = files.read_json_arrays(text_folder(spark, data_dir, "/json/students/"),
+                                      "name string, source bigint")
+    students.createOrReplaceTempView("students")
+    return spark.sql(HIGH_SCORERS_QUERY.format(min_score=int(min_score)))
+
+
 def pack_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact every small file into one (name, content) archive; returns the archive."""
     dst = output_path(spark, "packed_files")

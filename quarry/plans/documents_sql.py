@@ -146,3 +146,11 @@ WITH r AS (
 )
 SELECT path, line_no, line, CAST(pos AS INTEGER) AS pos FROM r WHERE pos <= 3
 """
+
+HIGH_SCORERS_SQL = """
+WITH docs AS (
+  SELECT path, string_agg(line, chr(10) ORDER BY line_no) AS content
+  FROM text_files WHERE starts_with(path, '/json/students/') GROUP BY path
+), arr AS (SELECT unnest(from_json(content, '[{"name":"VARCHAR","source":"BIGINT"}]')) AS e FROM docs)
+SELECT e.name AS name, e.source AS source FROM arr WHERE e.source >= 80
+"""

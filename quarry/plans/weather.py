@@ -56,6 +56,15 @@ def clean_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/readings")
 
 
+def weather_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather lines that fail validation, one row per reading_id, with the
+    feed they came from: the quarantine table of ``clean_weather_readings``."""
+    parsed = weather_fields(load(spark, data_dir, "weather_log"))
+    return (parsed.where(~F.col("valid"))
+            .select("reading_id", "station_id", "feed", "line", "received_at")
+            .dropDuplicates(["reading_id"]))
+
+
 # ------------------------------------------------------------------ aggregates
 
 def yearly_max_reading(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ typed AS (
 valid AS (
   SELECT * FROM typed WHERE obs_time IS NOT NULL AND reading IS NOT NULL
 ),
+invalid AS (
+  SELECT DISTINCT w.reading_id, w.station_id, w.feed, w.line, w.received_at
+  FROM weather_log w JOIN typed t ON w.reading_id = t.reading_id
+  WHERE t.obs_time IS NULL OR t.reading IS NULL
+),
 readings AS (
   SELECT DISTINCT reading_id, station_id, feed, obs_time, reading, received_at FROM valid
 )
@@ -114,3 +119,5 @@ FROM ids
 """
 
 WEATHER_LOG_ROWS_SQL = "SELECT reading_id, station_id, feed, line, received_at FROM weather_log"
+
+WEATHER_QUARANTINE_LINES_SQL = "WITH " + VALID_READINGS_CTE + "SELECT * FROM invalid"
