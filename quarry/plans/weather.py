@@ -15,6 +15,7 @@ from quarry.operators.joins import latest_per_key
 from quarry.operators.ranking import top_n_per_group, with_global_position
 from quarry.session import bounded_broadcast, output_path
 from quarry.sources.records import weather_fields, weather_readings
+from quarry.sources.sinks import write_routed
 from quarry.sources.tables import load
 
 STATION_ROWS_LIMIT = 2_000_000
@@ -38,22 +39,35 @@ def current_station_rows(stations: DataFrame) -> DataFrame:
 def clean_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse both feeds into a typed readings table and quarantine bad lines.
 
-    Writes ``readings`` (one row per valid reading_id) and ``quarantine`` (invalid
-    lines with their reading_id) under the job's output folder, replacing earlier
-    output, and returns the readings table as written.
+    One pass: rows are parsed, copies of a reading_id collapsed once, and a
+    single write routes valid rows to ``kind=readings`` and invalid lines (with
+    their reading_id) to ``kind=quarantine`` under the job's output folder,
+    replacing earlier output. Returns the readings table as written.
     """
-    parsed = weather_fields(load(spark, data_dir, "weather_log"))
     out = output_path(spark, "clean_weather_readings")
-    readings = (parsed.where("valid")
-                .select("reading_id", "station_id", "feed", "obs_time",
-                        F.to_date("obs_time").alias("obs_date"), "reading", "received_at")
-                .dropDuplicates(["reading_id"]))
-    readings.write.mode("overwrite").parquet(f"{out}/readings")
-    (parsed.where(~F.col("valid"))
-     .select("reading_id", "station_id", "feed", "line", "received_at")
-     .dropDuplicates(["reading_id"])
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    return spark.read.parquet(f"{out}/readings")
+    parsed = weather_fields(load(spark, data_dir, "weather_log"))
+    one = (parsed.select("reading_id", "station_id", "feed", "line", "received_at", "obs_time", "reading", "valid")
+           .dropDuplicates(["reading_id"]))
+    routed = one.select(
+        "reading_id", "station_id", "feed",
+        F.when(~F.col("valid"), F.col("line")).alias("line"),
+        "obs_time", F.to_date("obs_time").alias("obs_date"), "reading", "received_at",
+        F.when(F.col("valid"), F.lit("readings")).otherwise(F.lit("quarantine")).alias("kind"))
+    routed.write.mode("overwrite").partitionBy("kind").parquet(out)
+    return clean_readings_table(spark, out)
+
+
+def clean_readings_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings written by ``clean_weather_readings`` into ``folder``."""
+    schema = ("reading_id bigint, station_id string, feed string, obs_time timestamp_ntz, obs_date date, "
+              "reading bigint, received_at timestamp_ntz")
+    return spark.read.schema(schema).parquet(f"{folder}/kind=readings")
+
+
+def quarantine_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The invalid lines written by ``clean_weather_readings`` into ``folder``."""
+    schema = "reading_id bigint, station_id string, feed string, line string, received_at timestamp_ntz"
+    return spark.read.schema(schema).parquet(f"{folder}/kind=quarantine")
 
 
 def weather_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +150,7 @@ def readings_by_year_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write distinct valid readings into one folder per observation year."""
     r = distinct_readings(load(spark, data_dir, "weather_log"))
     out = output_path(spark, "readings_by_year_folders")
-    (r.select("reading_id", "station_id", F.year("obs_time").alias("yr"), "reading")
-     .repartition("yr", F.pmod(F.xxhash64("reading_id"), F.lit(4)))
-     .write.mode("overwrite").partitionBy("yr").parquet(out))
+    write_routed(r.select("reading_id", "station_id", F.year("obs_time").alias("yr"), "reading"), out, "yr")
     return (spark.read.schema("reading_id bigint, station_id string, reading bigint, yr int")
             .parquet(out).select("reading_id", "station_id", "yr", "reading"))
 

@@ -30,7 +30,9 @@ def write_routed(df: DataFrame, path: str, route: Sequence[str] | str, fmt: str
                  mode: str = "overwrite") -> None:
     """Send each row to the output folder named by its ``route`` column(s).
 
-    Rows are clustered by route first, so each task writes to few folders.
+    The ``rebalance`` hint clusters rows by route so each task writes few
+    folders, and lets adaptive execution split a large route into
+    advisory-sized partitions, so a hot route is written by many tasks.
     """
     route = [route] if isinstance(route, str) else list(route)
-    df.repartition(*route).write.mode(mode).partitionBy(*route).format(fmt).save(path)
+    df.hint("rebalance", *route).write.mode(mode).partitionBy(*route).format(fmt).save(path)

@@ -159,3 +159,15 @@ def test_approx_median_is_lower_median_for_small_stations(spark, tmp_path):
     n = len(vals) + 1
     ordered = sorted(vals + [1])
     assert got == [("s", n, ordered[(n + 1) // 2 - 1])]
+
+
+def test_clean_readings_and_quarantine_replace_output(spark, tmp_path):
+    d = _tables(spark, tmp_path, [
+        (1, "a", "fixed", "2019012839", T0), (1, "a", "fixed", "2019012839", T0),
+        (2, None, "tsv", "2019-01-28 10:00:00\t-2c", T0), (3, "a", "tsv", "bad", T0), (3, "a", "tsv", "bad", T0),
+    ], [("a", "x", T0)])
+    for _ in range(2):       # a rerun replaces its output
+        got = rows(weather.clean_weather_readings(spark, d), "reading_id", "station_id", "obs_date", "reading")
+    assert got == [(1, "a", dt.date(2019, 1, 28), 39), (2, None, dt.date(2019, 1, 28), -2)]
+    folder = spark.conf.get("spark.quarry.outputDir") + "/clean_weather_readings"
+    assert rows(weather.quarantine_table(spark, folder), "reading_id", "line") == [(3, "bad")]
