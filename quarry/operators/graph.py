@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -10,7 +13,8 @@ from quarry.session import checkpointed
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_iter: int = 50,
-             num_partitions: int | None = None, nodes_per_partition: int = 200_000) -> DataFrame:
+             num_partitions: int | None = None, nodes_per_partition: int = 200_000,
+             checkpoint_every: int = 5) -> DataFrame:
     """PageRank of every node of ``edges(src, dst)`` (a null ``dst`` marks a page
     without links).
 
@@ -22,9 +26,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
 
     Links are collapsed to (src, dst, weight) once and hash-partitioned by
     ``src``; each round joins them with the ranks, sums contributions per target
-    (partial aggregation absorbs hub pages) and writes the new ranks to the
-    checkpoint folder, which cuts the lineage. The round's mean change is
-    gathered by an ``Observation`` during that same write. Unless given, the
+    (partial aggregation absorbs hub pages) and persists the new ranks; every
+    ``checkpoint_every`` rounds they are written to the checkpoint folder
+    instead, which cuts the lineage, so a lost executor costs at most that many
+    rounds of recomputation. The round's mean change is gathered by an
+    ``Observation`` during the same pass that materialises the ranks. Unless given, the
     number of partitions grows with the node count (``nodes_per_partition``),
     so small graphs do not pay for many tiny tasks every round.
     """
@@ -41,14 +47,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
     weighted = checkpointed(weighted.repartition(parts, "src"))
     ranks = checkpointed(nodes.select("node", F.lit(1.0).alias("rank")).repartition(parts, "node"))
     base = (1.0 - damping) / n_nodes
-    for _ in range(max_iter):
+    for round_no in range(max_iter):
         contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
         new = (ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
                .select("node", "rank", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("_new")))
-        obs = Observation("pagerank_round")
+        obs = Observation(f"pagerank_round_{uuid.uuid4().hex}")
         new = new.observe(obs, F.avg(F.abs(F.col("_new") - F.col("rank"))).alias("delta"))
-        ranks = checkpointed(new.select("node", F.col("_new").alias("rank")))
+        new = new.select("node", F.col("_new").alias("rank"))
+        previous = ranks
+        if (round_no + 1) % checkpoint_every == 0:
+            ranks = checkpointed(new)
+        else:
+            ranks = new.persist(StorageLevel.MEMORY_AND_DISK)
+            ranks.count()
+        if previous.is_cached:
+            previous.unpersist()
         if obs.get["delta"] < tol:
             break
     return ranks
