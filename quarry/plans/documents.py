@@ -65,14 +65,14 @@ def high_scorers(spark: SparkSession, data_dir: str, min_score: int = 80) -> Dat
 def pack_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact every small file into one (name, content) archive; returns the archive."""
     dst = output_path(spark, "packed_files")
-    files.pack_small_files(text_folder(spark, data_dir, "/"), dst)
+    files.pack_small_files(text_folder(spark, data_dir, "/"), dst, mode="overwrite")
     return files.read_packed_files(spark, dst)
 
 
 def read_packed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the files, then read the archive back byte for byte."""
     dst = output_path(spark, "packed_files_roundtrip")
-    files.pack_small_files(text_folder(spark, data_dir, "/"), dst)
+    files.pack_small_files(text_folder(spark, data_dir, "/"), dst, mode="overwrite")
     return files.read_packed_files(spark, dst)
 
 
@@ -92,7 +92,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count space-separated words of the corpus and write ``word<TAB>cnt`` text,
     replacing earlier output; returns the counts read back from that output."""
     out = output_path(spark, "word_count")
-    write_text(corpus_word_counts(spark, data_dir), out, "\t")
+    write_text(corpus_word_counts(spark, data_dir), out, "\t", mode="overwrite")
     return read_text_pairs(spark, out, "word", "cnt")
 
 
@@ -140,7 +140,7 @@ def popularity_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("score").alias("total"),
     )
     out = output_path(spark, "popularity_by_gender")
-    write_routed(result, out, "gender")
+    write_routed(result, out, "gender", mode="overwrite")
     return (spark.read.schema("top_name string, total bigint, gender string").parquet(out)
             .select("gender", "top_name", "total"))
 
@@ -157,7 +157,7 @@ def email_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     result = (counted.withColumn("provider", F.regexp_extract("address", PROVIDER_RE, 1))
               .where(F.col("address").rlike(PROVIDER_RE) & (F.col("provider") != "")))
     out = output_path(spark, "email_provider_counts")
-    write_routed(result.select("address", "cnt", "provider"), out, "provider")
+    write_routed(result.select("address", "cnt", "provider"), out, "provider", mode="overwrite")
     return (spark.read.schema("address string, cnt bigint, provider string").parquet(out)
             .select("provider", "address", "cnt"))
 

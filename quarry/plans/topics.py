@@ -42,5 +42,5 @@ def write_topic(spark: SparkSession, data_dir: str, topic: str = "word_counts")
     messages = counts.select(F.lit(None).cast("string").alias("key"),
                              F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"))
     target = output_path(spark, "topics")
-    topic_io.write_topic(messages, topic, folder=target)
+    topic_io.write_topic(messages, topic, folder=target, mode="overwrite")
     return topic_io.read_published(spark, topic, folder=target)

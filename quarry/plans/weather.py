@@ -150,7 +150,8 @@ def readings_by_year_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write distinct valid readings into one folder per observation year."""
     r = distinct_readings(load(spark, data_dir, "weather_log"))
     out = output_path(spark, "readings_by_year_folders")
-    write_routed(r.select("reading_id", "station_id", F.year("obs_time").alias("yr"), "reading"), out, "yr")
+    write_routed(r.select("reading_id", "station_id", F.year("obs_time").alias("yr"), "reading"), out, "yr",
+                 mode="overwrite")
     return (spark.read.schema("reading_id bigint, station_id string, reading bigint, yr int")
             .parquet(out).select("reading_id", "station_id", "yr", "reading"))
 

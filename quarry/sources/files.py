@@ -57,14 +57,14 @@ def packed_records(lines: DataFrame) -> DataFrame:
                                        F.encode("content", "UTF-8").alias("content"))
 
 
-def pack_small_files(lines: DataFrame, dst: str) -> None:
+def pack_small_files(lines: DataFrame, dst: str, mode: str = "errorifexists") -> None:
     """Write every file of ``lines`` as a (name, content) record into an archive.
 
     The ``rebalance`` hint lets adaptive execution size the output partitions
     to the advisory partition size, so the archive is a few large Parquet files
     whatever the number of small input files.
     """
-    packed_records(lines).hint("rebalance").write.mode("overwrite").parquet(dst)
+    packed_records(lines).hint("rebalance").write.mode(mode).parquet(dst)
 
 
 def read_packed_files(spark: SparkSession, path: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_text(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> None:
-    """Write every row as one line of its columns joined by ``sep``."""
+def write_text(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
+    """Write every row as one line of its columns joined by ``sep``.
+
+    ``mode="overwrite"`` replaces earlier output at ``path``.
+    """
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])
     df.select(line.alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
@@ -27,7 +30,7 @@ def read_text_pairs(spark, path: str, key: str, value: str, value_type: str = "b
 
 
 def write_routed(df: DataFrame, path: str, route: Sequence[str] | str, fmt: str = "parquet",
-                 mode: str = "overwrite") -> None:
+                 mode: str = "errorifexists") -> None:
     """Send each row to the output folder named by its ``route`` column(s).
 
     The ``rebalance`` hint clusters rows by route so each task writes few

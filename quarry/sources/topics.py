@@ -38,8 +38,12 @@ def read_topic(spark: SparkSession, topics: list[str], servers: str | None = Non
                       utf8_text("msg_key").alias("msg_key"), utf8_text("msg_value").alias("msg_value"))
 
 
-def write_topic(messages: DataFrame, topic: str, servers: str | None = None, folder: str | None = None) -> None:
-    """Publish rows with string ``key`` (may be null) and ``value`` to ``topic``."""
+def write_topic(messages: DataFrame, topic: str, servers: str | None = None, folder: str | None = None,
+                mode: str = "append") -> None:
+    """Publish rows with string ``key`` (may be null) and ``value`` to ``topic``.
+
+    A folder topic is appended to, as a topic is; ``mode="overwrite"`` replaces it.
+    """
     out = messages.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
     if servers:
         (out.write.format("kafka").option("kafka.bootstrap.servers", servers)
@@ -49,7 +53,7 @@ def write_topic(messages: DataFrame, topic: str, servers: str | None = None, fol
         raise ValueError("either servers or folder is needed")
     (out.select(F.lit(topic).alias("topic"), F.encode("key", "UTF-8").alias("msg_key"),
                 F.encode("value", "UTF-8").alias("msg_value"))
-     .write.mode("overwrite").parquet(f"{folder}/topic={topic}"))
+     .write.mode(mode).parquet(f"{folder}/topic={topic}"))
 
 
 def read_published(spark: SparkSession, topic: str, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ def _videos(spark, tmp_path, lines):
     return write_tables(spark, str(tmp_path), video_logs=([("/shows/a", l) for l in lines], "path string, line string"))
 
 
+# made-up statistics lines; the later ones are deliberately malformed
 VIDEO_LINES = [
     "T\t1\t10\t1\t2\t3\t4", "T\t1\t5000000000\t0\t0\t0\t0", "T\t6\t1\t1\t1\t1\t1", "T\t0\t2\t0\t0\t0\t0",
     "t \t3\t4\t0\t0\t0\t0",
@@ -48,6 +49,7 @@ def _flows(spark, tmp_path, lines):
 
 
 def test_traffic_parsing_totals_and_pairs(spark, tmp_path):
+    # made-up traffic lines, some deliberately malformed
     d = _flows(spark, tmp_path, [
         "1\tp1\tm\tip\t10\t1", "2\tp1\tm\tip\th\tc\t20\t2 ", "3\tp1\tm\tip\t-\t5", "4\tp2", "",
         "5\tp2\tm\tip\t1.5\t-1", "6\tp2\tm\t\t7", "7\tp3\tm\tip\tNaN\t3",

@@ -13,6 +13,7 @@ T0 = dt.datetime(2020, 1, 1)
 
 
 def test_line_validation(spark):
+    # made-up feed lines; most are deliberately malformed
     lines = [
         ("tsv", "1987-03-02 14:05:11\t-3c", (dt.datetime(1987, 3, 2, 14, 5, 11), -3)),
         ("tsv", "  1987-03-02 14:05:11\t12c  ", (dt.datetime(1987, 3, 2, 14, 5, 11), 12)),
