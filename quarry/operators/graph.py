@@ -14,7 +14,7 @@ from quarry.session import checkpointed
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_iter: int = 50,
              num_partitions: int | None = None, nodes_per_partition: int = 200_000,
-             checkpoint_every: int = 5) -> DataFrame:
+             checkpoint_every: int = 1) -> DataFrame:
     """PageRank of every node of ``edges(src, dst)`` (a null ``dst`` marks a page
     without links).
 
@@ -26,10 +26,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
 
     Links are collapsed to (src, dst, weight) once and hash-partitioned by
     ``src``; each round joins them with the ranks, sums contributions per target
-    (partial aggregation absorbs hub pages) and persists the new ranks; every
-    ``checkpoint_every`` rounds they are written to the checkpoint folder
-    instead, which cuts the lineage, so a lost executor costs at most that many
-    rounds of recomputation. The round's mean change is gathered by an
+    (partial aggregation absorbs hub pages) and writes the new ranks to the
+    checkpoint folder, which cuts the lineage. With ``checkpoint_every`` > 1 the
+    ranks are persisted in between instead, so a lost executor costs at most
+    that many rounds of recomputation; measured locally, writing every round
+    was as fast. The round's mean change is gathered by an
     ``Observation`` during the same pass that materialises the ranks. Unless given, the
     number of partitions grows with the node count (``nodes_per_partition``),
     so small graphs do not pay for many tiny tasks every round.
