@@ -7,11 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import INTEGER_RE, DECIMAL_RE, parse_long, split_all, split_keep_leading, split_runs
+from quarry.functions.text import DECIMAL_RE, INTEGER_RE, parse_long, split_keep_leading
 from quarry.operators.aggregates import frequent_words, word_count as count_words
 from quarry.operators.ranking import top_n, top_n_per_group, with_global_position
 from quarry.session import output_path
 from quarry.sources import files
+from quarry.sources.records import delimited_records
 from quarry.sources.sinks import read_text_pairs, write_routed, write_text
 from quarry.sources.tables import text_folder
 
@@ -115,14 +116,11 @@ def grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and average of five subject scores per (id, name); of several valid
     sheets for one student only the one with the greatest total counts."""
     lines = text_folder(spark, data_dir, "/grades/")
-    p = split_runs("line", "[ ]")
-    rows = lines.select(p.alias("p")).where(F.size("p") == 7)
-    scores = [F.when(F.col("p")[i].rlike(DECIMAL_RE), F.col("p")[i].try_cast("double")) for i in range(2, 7)]
-    ok = F.lit(True)
-    for s in scores:
-        ok = ok & s.isNotNull()
-    total = scores[0] + scores[1] + scores[2] + scores[3] + scores[4]
-    valid = rows.where(ok).select(F.col("p")[0].alias("id"), F.col("p")[1].alias("name"), total.alias("total"))
+    subjects = [f"s{i}" for i in range(1, 6)]
+    fields = [("id", "string", None), ("name", "string", None)] + [(s, "double", DECIMAL_RE) for s in subjects]
+    sheets = delimited_records(lines, fields, " ", collapse=True)
+    total = sum((F.col(s) for s in subjects[1:]), F.col(subjects[0]))
+    valid = sheets.select("id", "name", total.alias("total"))
     return (valid.groupBy("id", "name").agg(F.max("total").alias("total"))
             .withColumn("average", F.col("total") / 5))
 
@@ -131,10 +129,8 @@ def popularity_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum of popularity scores per gender and the top scorer's name (ties to the
     greatest name); written with one output folder per gender."""
     lines = text_folder(spark, data_dir, "/stars/")
-    p = split_runs("line", "[ \\t]")
-    rows = lines.select(p.alias("p")).where(F.size("p") == 3).select(
-        F.col("p")[0].alias("name"), F.col("p")[1].alias("gender"), parse_long(F.col("p")[2]).alias("score"))
-    rows = rows.where(F.col("score").isNotNull())
+    rows = delimited_records(lines, [("name", "string", None), ("gender", "string", None),
+                                     ("score", "bigint", INTEGER_RE)], " \t", collapse=True)
     result = rows.groupBy("gender").agg(
         F.max(F.struct("score", "name"))["name"].alias("top_name"),
         F.sum("score").alias("total"),
@@ -164,10 +160,8 @@ def email_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _integer_pairs(spark, data_dir, folder, first_int: bool):
     lines = text_folder(spark, data_dir, folder)
-    p = split_all("line", " ")
-    rows = lines.select(p.alias("p")).where(F.size("p") == 2)
-    a = parse_long(F.col("p")[0]) if first_int else F.col("p")[0]
-    return rows.select(a.alias("a"), parse_long(F.col("p")[1]).alias("b"))
+    first = ("a", "bigint", INTEGER_RE) if first_int else ("a", "string", None)
+    return delimited_records(lines, [first, ("b", "bigint", INTEGER_RE)], " ")
 
 
 def secondary_sort_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

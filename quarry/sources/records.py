@@ -8,7 +8,9 @@ the result can be evaluated in the scan stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import (
@@ -208,3 +210,41 @@ __all__ = [
     "valid_videos", "traffic_fields", "action_fields", "weighted_actions",
     "adjacency_edges", "friend_edges", "single_space_pair", "VIDEO_METRICS",
 ]
+
+
+# ------------------------------------------------------------ delimited records
+
+def delimited_records(df: DataFrame, fields: list[tuple[str, str, str | None]], sep: str,
+                      collapse: bool = False, on_bad: str = "drop", col: str = "line") -> DataFrame:
+    """Typed positional records from delimited lines (no quoting).
+
+    ``fields`` lists (name, Spark type, pattern or None). A line is good when it
+    has exactly ``len(fields)`` pieces, every piece matches its pattern and
+    casts to its type. With ``collapse`` a run of separator characters counts as
+    one and empty pieces are removed; otherwise every separator cuts.
+    ``on_bad``: ``"drop"`` skips bad lines, ``"error"`` fails the job naming the
+    line, ``"null"`` keeps them with a false ``_ok`` flag and null fields.
+    """
+    chars = "[" + "".join(re.escape(c) for c in sep) + "]"
+    pieces = split_runs(col, chars) if collapse else split_all(col, sep)
+    out = df.withColumn("_p", pieces)
+    ok = F.size("_p") == len(fields)
+    typed = {}
+    for i, (name, dtype, pattern) in enumerate(fields):
+        raw = F.col("_p")[i]
+        value = raw if dtype == "string" else raw.try_cast(dtype)
+        if pattern is not None:
+            value = F.when(raw.rlike(pattern), value)
+        typed[name] = F.when(F.size("_p") == len(fields), value)
+        if pattern is not None or dtype != "string":
+            ok = ok & value.isNotNull()
+    out = out.withColumns(typed).withColumn("_ok", ok)
+    names = [f[0] for f in fields]
+    if on_bad == "drop":
+        return out.where("_ok").select(*names)
+    if on_bad == "error":
+        return out.where(F.when(F.col("_ok"), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("malformed record: "), F.col(col))))).select(*names)
+    if on_bad == "null":
+        return out.select(*names, "_ok")
+    raise ValueError(f"on_bad must be drop, error or null, not {on_bad!r}")

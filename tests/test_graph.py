@@ -2,7 +2,7 @@ from collections import defaultdict
 
 from quarry.operators.graph import friend_pairs, friend_suggestions, pagerank
 from quarry.plans import graphs
-from quarry.sources.records import adjacency_edges, friend_edges
+from quarry.sources.records import friend_edges
 from tests.conftest import rows, sort_rows
 
 
