@@ -11,4 +11,4 @@ plans      complete jobs: each takes ``(spark, data_dir)`` and returns a DataFra
 streaming  Structured Streaming jobs (word counts, blacklist filter, ingest, JDBC)
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
