@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the action and recommender jobs."""
+"""DuckDB SQL stating what the action and recommender jobs return."""
 
 ACTIONS_CTE = """
 p AS (SELECT string_split(line, chr(9)) AS p FROM user_actions),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text-file jobs."""
+"""DuckDB SQL stating what the text-file jobs return."""
 
 # Words of a line cut at single spaces: trailing empty pieces dropped, leading
 # and inner kept; an empty line is one empty word, a line of spaces none.

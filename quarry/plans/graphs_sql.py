@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the graph jobs."""
+"""DuckDB SQL stating what the graph jobs return."""
 
 LINK_EDGES_SQL = """
 WITH p AS (SELECT string_split(line, chr(9)) AS p FROM page_links),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the video and traffic jobs."""
+"""DuckDB SQL stating what the video and traffic jobs return."""
 
 VALID_VIDEOS_CTE = """
 p AS (SELECT path, line, string_split(line, chr(9)) AS p FROM video_logs),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the wide-column profile jobs."""
+"""DuckDB SQL stating what the wide-column profile jobs return."""
 
 CURRENT_CELLS_CTE = """
 current_cells AS (

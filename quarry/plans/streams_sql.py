@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs whose input is valid text."""
+"""DuckDB SQL stating what the streaming jobs over valid text return."""
 
 from quarry.plans.documents_sql import SPACE_WORDS
 

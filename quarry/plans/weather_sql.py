@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the weather jobs return.
+"""DuckDB SQL stating what the weather jobs return.
 
 Each constant is a full query over the input tables registered as views under
 their own names; the tests compare the Spark jobs with them.
