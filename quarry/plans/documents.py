@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import DECIMAL_RE, INTEGER_RE, parse_long, split_keep_leading
 from quarry.operators.aggregates import frequent_words, word_count as count_words
 from quarry.operators.ranking import top_n, top_n_per_group, with_global_position
-from quarry.session import output_path
+from quarry.session import job_output
 from quarry.sources import files
 from quarry.sources.records import delimited_records
 from quarry.sources.sinks import read_text_pairs, write_routed, write_text
@@ -65,14 +65,14 @@ def high_scorers(spark: SparkSession, data_dir: str, min_score: int = 80) -> Dat
 
 def pack_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact every small file into one (name, content) archive; returns the archive."""
-    dst = output_path(spark, "packed_files")
+    dst = job_output(spark, "packed_files", data_dir)
     files.pack_small_files(text_folder(spark, data_dir, "/"), dst, mode="overwrite")
     return files.read_packed_files(spark, dst)
 
 
 def read_packed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the files, then read the archive back byte for byte."""
-    dst = output_path(spark, "packed_files_roundtrip")
+    dst = job_output(spark, "packed_files_roundtrip", data_dir)
     files.pack_small_files(text_folder(spark, data_dir, "/"), dst, mode="overwrite")
     return files.read_packed_files(spark, dst)
 
@@ -92,7 +92,7 @@ def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count space-separated words of the corpus and write ``word<TAB>cnt`` text,
     replacing earlier output; returns the counts read back from that output."""
-    out = output_path(spark, "word_count")
+    out = job_output(spark, "word_count", data_dir)
     write_text(corpus_word_counts(spark, data_dir), out, "\t", mode="overwrite")
     return read_text_pairs(spark, out, "word", "cnt")
 
@@ -135,7 +135,7 @@ def popularity_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.struct("score", "name"))["name"].alias("top_name"),
         F.sum("score").alias("total"),
     )
-    out = output_path(spark, "popularity_by_gender")
+    out = job_output(spark, "popularity_by_gender", data_dir)
     write_routed(result, out, "gender", mode="overwrite")
     return (spark.read.schema("top_name string, total bigint, gender string").parquet(out)
             .select("gender", "top_name", "total"))
@@ -152,7 +152,7 @@ def email_provider_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = lines.groupBy(F.col("line").alias("address")).agg(F.count(F.lit(1)).alias("cnt"))
     result = (counted.withColumn("provider", F.regexp_extract("address", PROVIDER_RE, 1))
               .where(F.col("address").rlike(PROVIDER_RE) & (F.col("provider") != "")))
-    out = output_path(spark, "email_provider_counts")
+    out = job_output(spark, "email_provider_counts", data_dir)
     write_routed(result.select("address", "cnt", "provider"), out, "provider", mode="overwrite")
     return (spark.read.schema("address string, cnt bigint, provider string").parquet(out)
             .select("provider", "address", "cnt"))

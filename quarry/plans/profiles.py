@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import whitespace_words
 from quarry.operators import cells as C
 from quarry.operators.aggregates import word_count
-from quarry.session import output_path
+from quarry.session import job_output
 from quarry.sources.tables import load, text_folder
 
 # Where each profile field is stored: column -> (family, qualifier).
@@ -34,7 +34,7 @@ def put_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = load(spark, data_dir, "profile_updates")
     new = C.rows_to_cells(updates, "row_key", PROFILE_LAYOUT, "version")
     merged = C.put_cells(_cells(spark, data_dir), new, max_versions=1)
-    out = output_path(spark, "profile_cells_merged")
+    out = job_output(spark, "profile_cells_merged", data_dir)
     merged.write.mode("overwrite").partitionBy("family").parquet(out)
     return spark.read.schema("row_key string, qualifier string, version bigint, cell_value string, family string") \
         .parquet(out).select(*C.CELL_COLUMNS)
@@ -57,7 +57,7 @@ def delete_cells(spark: SparkSession, data_dir: str, family: str = "info", quali
     targets = cells.select("row_key").distinct().select(
         "row_key", F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"))
     kept = C.delete_newest(cells, targets)
-    out = output_path(spark, "profile_cells_deleted")
+    out = job_output(spark, "profile_cells_deleted", data_dir)
     kept.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*C.CELL_COLUMNS)
 
@@ -74,7 +74,7 @@ def word_count_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = word_count(text_folder(spark, data_dir, "/corpus/"), "line", tokens=whitespace_words)
     cells = counts.select(F.col("word").alias("row_key"), F.lit("content").alias("family"),
                           F.lit("count").alias("qualifier"), F.col("cnt").cast("string").alias("cell_value"))
-    out = output_path(spark, "word_count_cells")
+    out = job_output(spark, "word_count_cells", data_dir)
     cells.write.mode("overwrite").partitionBy("family").parquet(out)
     return spark.read.schema("row_key string, qualifier string, cell_value string, family string") \
         .parquet(out).select("row_key", "family", "qualifier", "cell_value")

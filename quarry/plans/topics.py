@@ -36,11 +36,11 @@ def access_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_topic(spark: SparkSession, data_dir: str, topic: str = "word_counts") -> DataFrame:
     """Publish the corpus word counts as keyless ``word<TAB>cnt`` messages."""
     from quarry.plans.documents import corpus_word_counts
-    from quarry.session import output_path
+    from quarry.session import job_output
 
     counts = corpus_word_counts(spark, data_dir)
     messages = counts.select(F.lit(None).cast("string").alias("key"),
                              F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("value"))
-    target = output_path(spark, "topics")
+    target = job_output(spark, "topics", data_dir)
     topic_io.write_topic(messages, topic, folder=target, mode="overwrite")
     return topic_io.read_published(spark, topic, folder=target)

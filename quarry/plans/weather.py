@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import latest_per_key
 from quarry.operators.ranking import top_n_per_group, with_global_position
-from quarry.session import bounded_broadcast, output_path
+from quarry.session import bounded_broadcast, job_output
 from quarry.sources.records import weather_fields, weather_readings
 from quarry.sources.sinks import write_routed
 from quarry.sources.tables import load
@@ -44,7 +44,7 @@ def clean_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     their reading_id) to ``kind=quarantine`` under the job's output folder,
     replacing earlier output. Returns the readings table as written.
     """
-    out = output_path(spark, "clean_weather_readings")
+    out = job_output(spark, "clean_weather_readings", data_dir)
     parsed = weather_fields(load(spark, data_dir, "weather_log"))
     one = (parsed.select("reading_id", "station_id", "feed", "line", "received_at", "obs_time", "reading", "valid")
            .dropDuplicates(["reading_id"]))
@@ -141,7 +141,7 @@ def sorted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     r = weather_readings(load(spark, data_dir, "weather_log")).select("reading_id", "reading")
     r = r.groupBy("reading_id").agg(F.max("reading").alias("reading"))
     ranked = with_global_position(r, [F.desc("reading"), F.asc("reading_id")])
-    out = output_path(spark, "sorted_readings")
+    out = job_output(spark, "sorted_readings", data_dir)
     ranked.select("reading_id", "reading", "pos").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -149,7 +149,7 @@ def sorted_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_by_year_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write distinct valid readings into one folder per observation year."""
     r = distinct_readings(load(spark, data_dir, "weather_log"))
-    out = output_path(spark, "readings_by_year_folders")
+    out = job_output(spark, "readings_by_year_folders", data_dir)
     write_routed(r.select("reading_id", "station_id", F.year("obs_time").alias("yr"), "reading"), out, "yr",
                  mode="overwrite")
     return (spark.read.schema("reading_id bigint, station_id string, reading bigint, yr int")
@@ -162,7 +162,7 @@ def current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the station history into one current row per id and upsert it into
     the stored current-stations table (a newer row replaces the stored one)."""
     fresh = current_station_rows(load(spark, data_dir, "stations"))
-    return upsert_current(spark, fresh, output_path(spark, "current_stations"))
+    return upsert_current(spark, fresh, job_output(spark, "current_stations", data_dir))
 
 
 def upsert_current(spark: SparkSession, fresh: DataFrame, table: str) -> DataFrame:

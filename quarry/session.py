@@ -58,6 +58,18 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def job_output(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The output folder of ``job`` run over the tables in ``data_dir``.
+
+    Keyed by a hash of the input folder, so runs over different inputs never
+    share (or upsert into) each other's tables.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, job, tag)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the output root (for one run's scratch data)."""
     return output_path(spark, *parts, uuid.uuid4().hex)

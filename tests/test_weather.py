@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import bloom_join, cogroup, latest_per_key, strict_lookup_join
 from quarry.plans import weather
+from quarry.session import job_output
 from quarry.sources.records import weather_fields
 from tests.conftest import rows, sort_rows, write_tables
 
@@ -75,7 +76,7 @@ def test_counts_sorting_and_year_folders(spark, tmp_path):
         (1, 2, 40), (2, 1, 39), (3, 4, 39)]
     assert rows(weather.readings_by_year_folders(spark, d)) == sort_rows([
         (1, "a", 2019, 39), (2, None, 2019, 40), (4, "b", 2018, 39)])
-    out = spark.conf.get("spark.quarry.outputDir") + "/readings_by_year_folders"
+    out = job_output(spark, "readings_by_year_folders", d)
     assert sorted(p.name for p in __import__("pathlib").Path(out).iterdir() if p.name.startswith("yr=")) == [
         "yr=2018", "yr=2019"]
 
@@ -170,5 +171,5 @@ def test_clean_readings_and_quarantine_replace_output(spark, tmp_path):
     for _ in range(2):       # a rerun replaces its output
         got = rows(weather.clean_weather_readings(spark, d), "reading_id", "station_id", "obs_date", "reading")
     assert got == [(1, "a", dt.date(2019, 1, 28), 39), (2, None, dt.date(2019, 1, 28), -2)]
-    folder = spark.conf.get("spark.quarry.outputDir") + "/clean_weather_readings"
+    folder = job_output(spark, "clean_weather_readings", d)
     assert rows(weather.quarantine_table(spark, folder), "reading_id", "line") == [(3, "bad")]
