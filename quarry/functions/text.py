@@ -75,9 +75,3 @@ def parse_long(c, pattern: str = INTEGER_RE) -> Column:
     """``c`` as a 64-bit integer when it matches ``pattern`` and fits, else null."""
     c = _col(c)
     return F.when(c.rlike(pattern), c.try_cast("bigint"))
-
-
-def parse_double(c, pattern: str = DECIMAL_RE) -> Column:
-    """``c`` as a double when it matches ``pattern``, else null."""
-    c = _col(c)
-    return F.when(c.rlike(pattern), c.try_cast("double"))

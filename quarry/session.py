@@ -9,9 +9,7 @@ folder is used only when neither is set and the session runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +68,6 @@ def job_output(spark: SparkSession, job: str, data_dir: str) -> str:
     return output_path(spark, job, tag)
 
 
-def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unused folder under the output root (for one run's scratch data)."""
-    return output_path(spark, *parts, uuid.uuid4().hex)
-
 
 def local_dir(path: str) -> str | None:
     """The local file-system path of a ``file:`` or plain path, else None."""
@@ -100,10 +94,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and cut its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder (no-op for remote file systems)."""
-    local = local_dir(path)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)

@@ -19,7 +19,6 @@ from quarry.functions.text import (
     INTEGER_RE,
     parse_long,
     split_all,
-    split_keep_leading,
     split_runs,
 )
 
@@ -197,20 +196,8 @@ def friend_edges(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- small records
 
-def single_space_pair(df: DataFrame, first: str, second: str, second_is_int: bool = True) -> DataFrame:
-    """Lines of exactly two pieces cut at single spaces, the second (and first, when
-    ``second_is_int`` is used for pairs of integers) parsed by the caller."""
-    p = split_keep_leading("line", " ")
-    return df.withColumn("_p", p).where(F.size("_p") == 2).select(
-        F.col("_p")[0].alias(first), F.col("_p")[1].alias(second))
 
 
-__all__ = [
-    "DECIMAL_RE", "INTEGER_RE", "weather_fields", "weather_readings", "video_fields",
-    "valid_videos", "traffic_fields", "action_fields", "weighted_actions",
-    "adjacency_edges", "friend_edges", "single_space_pair", "VIDEO_METRICS",
-]
-
 
 # ------------------------------------------------------------ delimited records
 
@@ -248,3 +235,10 @@ def delimited_records(df: DataFrame, fields: list[tuple[str, str, str | None]],
     if on_bad == "null":
         return out.select(*names, "_ok")
     raise ValueError(f"on_bad must be drop, error or null, not {on_bad!r}")
+
+
+__all__ = [
+    "DECIMAL_RE", "INTEGER_RE", "weather_fields", "weather_readings", "video_fields",
+    "valid_videos", "traffic_fields", "action_fields", "weighted_actions",
+    "adjacency_edges", "friend_edges", "delimited_records", "VIDEO_METRICS",
+]
