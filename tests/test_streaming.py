@@ -111,3 +111,17 @@ def test_weather_ingest_dedupes_across_batches_and_restarts(spark, tmp_path):
     assert rows(readings) == [(1, 10), (3, -4)]
     assert rows(spark.read.parquet(str(out / "q")).select("reading_id")) == [(2,)]
     assert raw.isStreaming
+
+
+def test_interval_counts_with_watermark(spark, tmp_path):
+    t0 = dt.datetime(2024, 2, 1, 0, 0, 0)
+    data = [("a b", t0), ("a", t0 + dt.timedelta(seconds=6))]
+    d = write_tables(spark, str(tmp_path / "t"), lines=(data, "line string, ts timestamp_ntz"))
+    from quarry.sources.tables import stream
+
+    counts = wc.per_interval_word_count(stream(spark, d, "lines"), "ts", watermark="1 hour")
+    sink = BatchFolderSink(str(tmp_path / "sink"))
+    q = wc.start_update_stream(counts, sink, str(tmp_path / "ck"))
+    q.awaitTermination()
+    got = rows(latest_per_key(sink.read(spark, counts.schema), ["batch_start", "word"], ["cnt"]))
+    assert got == [(t0, "a", 1), (t0, "b", 1), (t0 + dt.timedelta(seconds=5), "a", 1)]
