@@ -86,8 +86,10 @@ def test_sampling_invariants(spark, small_dir):
     assert len(t1) == 3
     from quarry.operators.sampling import take_sample
 
-    t2 = rows(take_sample(base.repartition(5), 3, 3))
-    assert t1 == t2          # independent of partitioning
+    placed = spark.read.parquet(small_dir + "/phone_flows.parquet").select(
+        "path", "line", F.col("_metadata.file_name").alias("f"), F.col("_metadata.row_index").alias("r"))
+    assert rows(take_sample(placed.repartition(5), 3, 3, ["f", "r"])) == t1   # independent of partitioning
+    assert rows(take_sample(base, 3, 3)) == rows(take_sample(base.repartition(5), 3, 3))
     from collections import Counter
     have = Counter(tuple(r) for r in base.collect())
     assert all(Counter(t1)[r] <= have[r] for r in t1)
