@@ -15,23 +15,26 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 BATCH_ROWS = 1000
 
 
-def map_columns(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str | StructType) -> DataFrame:
-    """The rows that ``function`` makes of each batch of ``df``.
+def map_partitions(df: DataFrame, function: Callable[[Iterator[list[list]]], Iterable[tuple]], schema: str | StructType) -> DataFrame:
+    """The rows that ``function`` makes of each partition of ``df``.
 
-    ``function`` gets one list of Python values for each column of ``df``, in
-    order, and yields result rows as tuples in the order of ``schema``.
+    ``function`` gets an iterator over batches, each a list of one list of Python
+    values for every column of ``df``, and yields result rows as tuples in the
+    order of ``schema``.
     """
-    names = df.columns
     fields = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
     arrow = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, BATCH_ROWS):
-                part = batch.slice(start, BATCH_ROWS)
-                rows: Iterator[tuple[Any, ...]] = iter(function(*[part.column(i).to_pylist() for i in range(len(names))]))
-                while some := list(islice(rows, 10 * BATCH_ROWS)):
-                    columns = [pa.array(c, f.type) for c, f in zip(zip(*some, strict=True), arrow, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+        parts = (b.slice(i, BATCH_ROWS) for b in batches for i in range(0, b.num_rows, BATCH_ROWS))
+        rows: Iterator[tuple[Any, ...]] = iter(function([c.to_pylist() for c in part.columns] for part in parts))
+        while some := list(islice(rows, BATCH_ROWS)):
+            columns = [pa.array(c, f.type) for c, f in zip(zip(*some, strict=True), arrow, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow)
 
     return df.mapInArrow(run, fields)
+
+
+def map_columns(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str | StructType) -> DataFrame:
+    """The rows that ``function`` makes of each batch of ``df``, given one list of values for each column."""
+    return map_partitions(df, lambda batches: (row for columns in batches for row in function(*columns)), schema)
