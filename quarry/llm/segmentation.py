@@ -31,7 +31,7 @@ MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Below 1, less likely segmentations are drawn more often; at 0 all are equal.
 SHARPNESS = 0.5
 #: Lattice edges to keep between batches.
-EDGES = 12_000_000
+EDGES = 8_000_000
 TINY = 1e-150
 
 
@@ -223,7 +223,9 @@ def _model(path: str | None) -> str:
 
 def sample_pieces(docs: DataFrame, key: str = "doc_id", text_col: str = "text", seed: int = 0,
                   sharpness: float = SHARPNESS, model: str | None = None) -> DataFrame:
-    """``key``, the sampled piece ``ids`` of each text, and the text's ``text_crc32``.
+    """``key``, the sampled piece ``ids`` of each text, and two checksums.
+
+    ``text_crc32`` is of the text, ``decoded_crc32`` of what the ids decode to.
 
     The same key, text and ``seed`` always give the same ids; another seed draws
     anew, as for a second epoch. A null text has null ids, an empty one none.
@@ -235,11 +237,14 @@ def sample_pieces(docs: DataFrame, key: str = "doc_id", text_col: str = "text",
         for i in range(0, len(keys), 200):
             some, of = keys[i:i + 200], texts[i:i + 200]
             ids = sampler.sample([t or "" for t in of], [row_seed(k, seed) for k in some])
-            yield from ((k, None if t is None else x, None if t is None else crc32(t.encode()))
-                        for k, t, x in zip(some, of, ids, strict=True))
+            for k, t, x in zip(some, of, ids, strict=True):
+                if t is None:
+                    yield k, None, None, None
+                else:
+                    yield k, x, crc32(t.encode()), crc32(sampler.vocabulary.decode(x.tolist()).encode())
 
     return map_columns(docs.select(key, text_col), run,
-                       f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>, text_crc32 long")
+                       f"`{key}` {docs.schema[key].dataType.simpleString()}, ids array<int>, text_crc32 long, decoded_crc32 long")
 
 
 def decode_pieces(encoded: DataFrame, ids_col: str = "ids", model: str | None = None) -> DataFrame:
@@ -259,6 +264,5 @@ def decode_pieces(encoded: DataFrame, ids_col: str = "ids", model: str | None =
 
 def sampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sampled pieces of every document, with checksums of its text and of what the pieces decode to."""
-    docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_pieces(sample_pieces(docs)).select(
-        "doc_id", "ids", F.size("ids").alias("n_pieces"), "text_crc32", F.crc32(F.encode("text", "UTF-8")).alias("decoded_crc32"))
+    pieces = sample_pieces(load(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "text_crc32", "decoded_crc32")
