@@ -38,3 +38,14 @@ def map_partitions(df: DataFrame, function: Callable[[Iterator[list[list]]], Ite
 def map_columns(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str | StructType) -> DataFrame:
     """The rows that ``function`` makes of each batch of ``df``, given one list of values for each column."""
     return map_partitions(df, lambda batches: (row for columns in batches for row in function(*columns)), schema)
+
+
+def filter_texts(df: DataFrame, keep: Callable[[list], Iterable[bool]], text_col: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text ``keep`` says yes to; it gets a list of texts at a time."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(i, BATCH_ROWS)
+                yield part.filter(pa.array(list(keep(part.column(text_col).to_pylist())), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
