@@ -28,10 +28,12 @@ from quarry.sources.tables import load
 
 SPACE = "▁"
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Digits that pieces treat as marks.
+RAISED = "¹²³"
 #: Below 1, less likely segmentations are drawn more often; at 0 all are equal.
 SHARPNESS = 0.5
 #: Lattice edges to keep between batches.
-EDGES = 8_000_000
+EDGES = 14_000_000
 TINY = 1e-150
 
 
@@ -61,7 +63,7 @@ class PieceVocabulary:
                 self.texts[i] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)) and SPACE not in piece[1:]:
                 piece = piece.replace(SPACE, " ")
-                self.pieces[piece] = (i, (1 / (normaliser * (1 - model.get_score(i)))) ** sharpness)
+                self.pieces[piece] = (i | len(piece) << 16, (1 / (normaliser * (1 - model.get_score(i)))) ** sharpness)
                 self.texts[i] = piece.encode()
         self.longest = max(map(len, self.pieces))
         self.trie: dict = {}
@@ -70,12 +72,10 @@ class PieceVocabulary:
             for c in piece:
                 node = node.setdefault(c, {})
             node[""] = value
-        # Marks that no piece has behind another kind of character start a word of their own.
-        marks, pairs = set(MARKS), {pair for p in self.pieces for pair in pairwise(p) if pair[0] != " "}
-        while joined := {b for a, b in pairs if b in marks and a not in marks}:
-            marks -= joined
-        marks = re.escape("".join(sorted(marks)))
-        self.words = re.compile(f" ?[^ \\n{marks}]+| ?[{marks}][^ \\n]*| |\\n" if marks else r" ?[^ \n]+| |\n")
+        # A mark that no piece has behind a letter or digit starts a word of its own there.
+        joined = {b for p in self.pieces for a, b in pairwise(p) if a.isalnum() and a not in RAISED and not b.isalnum()}
+        marks = re.escape("".join(c for c in MARKS if c not in joined)) or "\n"
+        self.words = re.compile(rf" ?(?=[^ \n])(?:[^\w \n]|[_{RAISED}])*[^\W_{RAISED}]*(?:(?![{marks}])(?:[^\w \n]|[_{RAISED}])+[^\W_{RAISED}]*)*| |\n")
         known = "".join(re.escape(p) for p in self.pieces if len(p) == 1)
         self.unknown = re.compile(f"[^{known}]")
 
@@ -84,54 +84,45 @@ class PieceVocabulary:
         texts = self.texts
         return b"".join([texts[i] for i in ids])[1:].decode(errors="replace")
 
-    def lattice(self, word: str) -> tuple[list[int], list[float], list[int], list[int]]:
+    def lattice(self, word: str) -> tuple[list[int], list[float], list[int]]:
         """The filtered lattice of a word.
 
         Places are characters, or single bytes of characters without a piece. For
-        every place: how many edges reach it, and for each edge its cumulative
-        probability, its length in places, and its piece.
+        every place: how many edges reach it, and for each edge its weight and its
+        code, which is the piece's length in places (high 16 bits) and its id.
         """
-        parts = self.unknown.split(word)
-        made: tuple[list, list, list, list] = ([], [], [], [])
-        for part, other in zip(parts, [*self.unknown.findall(word), ""], strict=True):
-            for all_parts, some in zip(made, self._known_lattice(part), strict=True):
-                all_parts += some
-            for byte in other.encode():
-                for all_parts, one in zip(made, (1, 1.0, 1, self.byte_ids[byte]), strict=True):
-                    all_parts.append(one)
+        if not self.unknown.search(word):
+            return self._known_lattice(word)
+        made: tuple[list, list, list] = ([], [], [])
+        for part, other in zip(self.unknown.split(word), [*self.unknown.findall(word), ""], strict=True):
+            single = [1 << 16 | self.byte_ids[b] for b in other.encode()]
+            for whole, known, one in zip(made, self._known_lattice(part), ([1] * len(single), [1.0] * len(single), single), strict=True):
+                whole += known + one
         return made
 
-    def _known_lattice(self, word: str) -> tuple[list[int], list[float], list[int], list[int]]:
+    def _known_lattice(self, word: str) -> tuple[list[int], list[float], list[int]]:
         """The lattice of characters that all are pieces themselves."""
         n, trie = len(word), self.trie
-        reaching: list[list] = [[] for _ in range(n + 1)]
-        counts, shares, lengths, ids = [], [], [], []
-        weight = 1.0
-        for start in range(n + 1):
+        weights: list[list[float]] = [[] for _ in range(n + 1)]
+        codes: list[list[int]] = [[] for _ in range(n + 1)]
+        reach = 1.0
+        for start in range(n):
             if start:
-                edges = reaching[start]
-                weight = sum([e[0] for e in edges])
-                so_far = 0.0
-                for w, length, i in edges:
-                    so_far += w
-                    shares.append(so_far / weight)
-                    lengths.append(length)
-                    ids.append(i)
-                shares[-1] = 1.0
-                counts.append(len(edges))
-                if weight < TINY:  # only ratios matter
-                    for later in reaching[start + 1:start + self.longest]:
-                        later[:] = [(w / weight, length, i) for w, length, i in later]
-                    weight = 1.0
+                reach = sum(weights[start])
+                if reach < TINY:  # only ratios matter
+                    for later in weights[start + 1:start + self.longest]:
+                        later[:] = [w / reach for w in later]
+                    reach = 1.0
             node = trie
             for end in range(start, n):
                 node = node.get(word[end])
                 if node is None:
                     break
                 if "" in node:
-                    i, w = node[""]
-                    reaching[end + 1].append((weight * w, end + 1 - start, i))
-        return counts, shares, lengths, ids
+                    code, weight = node[""]
+                    weights[end + 1].append(reach * weight)
+                    codes[end + 1].append(code)
+        return [len(c) for c in codes[1:]], [w for some in weights for w in some], [c for some in codes for c in some]
 
 
 class Sampler:
@@ -148,26 +139,27 @@ class Sampler:
         self.first = np.zeros(0, dtype=np.int64)  # each node's first edge
         self.shares = np.zeros(0, dtype=np.float32)  # each edge's cumulative share within its node
         self.lengths, self.ids = np.zeros(0, dtype=np.int8), np.zeros(0, dtype=np.uint16)
-        self.last_node = 0
 
     def _learn(self, words: Sequence[str]) -> None:
-        counts, shares, lengths, ids, places = [], [], [], [], []
+        counts, weights, codes, places = [], [], [], []
         for w in words:
-            c, s, n, i = self.vocabulary.lattice(w)
+            c, s, e = self.vocabulary.lattice(w)
             self.words[w] = len(self.words)
             places.append(len(c))
             counts += c
-            shares += s
-            lengths += n
-            ids += i
-        before = np.cumsum([len(self.shares), *counts[:-1]])
+            weights += s
+            codes += e
+        counts, weights, codes = np.array(counts), np.array(weights), np.array(codes)
+        first = np.cumsum(counts) - counts
+        share = np.cumsum(weights / np.repeat(np.add.reduceat(weights, first), counts))
+        share -= np.repeat(np.arange(len(counts)), counts)  # each node before adds up to 1
+        share[first + counts - 1] = 1.0
         self.places = np.concatenate([self.places, np.array(places, dtype=np.int64)])
-        self.nodes = np.concatenate([self.nodes, np.cumsum(places) + self.last_node - 1])
-        self.first = np.concatenate([self.first, before])
-        self.shares = np.concatenate([self.shares, np.array(shares, dtype=np.float32)])
-        self.lengths = np.concatenate([self.lengths, np.array(lengths, dtype=np.int8)])
-        self.ids = np.concatenate([self.ids, np.array(ids, dtype=np.uint16)])
-        self.last_node += len(counts)
+        self.nodes = np.concatenate([self.nodes, np.cumsum(places) + len(self.first) - 1])
+        self.first = np.concatenate([self.first, first + len(self.shares)])
+        self.shares = np.concatenate([self.shares, share.astype(np.float32)])
+        self.lengths = np.concatenate([self.lengths, (codes >> 16).astype(np.int8)])
+        self.ids = np.concatenate([self.ids, (codes & 0xFFFF).astype(np.uint16)])
 
     def sample(self, texts: Sequence[str], seeds: Sequence[int]) -> list[np.ndarray]:
         """Piece ids of each text, drawn with its seed."""

@@ -24,7 +24,7 @@ def sampler():
 def all_segmentations(pieces, word):
     if not word:
         return [((), 1.0)]
-    return [((i, *rest), w * p) for n in range(1, len(word) + 1) if word[:n] in pieces
+    return [((i & 0xFFFF, *rest), w * p) for n in range(1, len(word) + 1) if word[:n] in pieces
             for i, w in [pieces[word[:n]]] for rest, p in all_segmentations(pieces, word[n:])]
 
 
@@ -41,10 +41,12 @@ def test_draws_follow_the_exact_distribution(sampler):
 
 def test_long_words_keep_exact_ratios(sampler):
     """Rescaling far into a long word must not change its last choices."""
-    counts, shares, lengths, _ = sampler.vocabulary.lattice(" " + "ab" * 2000)
-    tail = sum(counts[-1:])
-    again = sampler.vocabulary.lattice(" " + "ab" * 50)
-    assert lengths[-tail:] == again[2][-tail:] and shares[-tail:] == pytest.approx(again[1][-tail:], abs=1e-6)
+    def last_choice(word):
+        counts, weights, codes = sampler.vocabulary.lattice(word)
+        return codes[-counts[-1]:], [w / sum(weights[-counts[-1]:]) for w in weights[-counts[-1]:]]
+
+    long, short = last_choice(" " + "ab" * 2000), last_choice(" " + "ab" * 50)
+    assert long[0] == short[0] and long[1] == pytest.approx(short[1], abs=1e-6)
 
 
 @settings(max_examples=300, deadline=None)
