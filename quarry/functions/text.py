@@ -32,10 +32,10 @@ def split_all(c, sep: str) -> Column:
 
 
 def split_keep_leading(c, sep: str) -> Column:
-    """Pieces between literal ``sep``; trailing empties dropped, leading/inner kept."""
+    """Pieces between a one-character ``sep``; trailing empties dropped, leading/inner kept."""
     c = _col(c)
     esc = re.escape(sep)
-    stripped = F.regexp_replace(c, f"(?:{esc})+$", "")
+    stripped = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
@@ -64,11 +64,11 @@ def utf8_text(c) -> Column:
 
 
 # Integer text: optional minus, then digits.
-INTEGER_RE = r"^-?[0-9]+$"
+INTEGER_RE = r"^-?[0-9]+\z"
 # Decimal text: optional sign, digits, optional fraction.
-DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Plain unsigned digits.
-DIGITS_RE = r"^[0-9]+$"
+DIGITS_RE = r"^[0-9]+\z"
 
 
 def parse_long(c, pattern: str = INTEGER_RE) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import bounded_broadcast, checkpointed
+from quarry.session import checkpointed
 
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], n: int,
@@ -38,15 +38,14 @@ def top_n(df: DataFrame, order_by: Sequence[Column], n: int, rank_col: str = "rn
 
 def with_global_position(df: DataFrame, order_by: Sequence[Column], pos_col: str = "pos",
                          partition_exprs: Sequence[Column] | None = None,
-                         num_partitions: int | None = None,
-                         max_partitions: int = 1_000_000) -> DataFrame:
+                         num_partitions: int | None = None) -> DataFrame:
     """Sort ``df`` totally and number its rows 1..n without a single-task window.
 
     The frame is range-partitioned and sorted (by ``partition_exprs`` when given,
     which must be a prefix of the order, else by the full order), then
     checkpointed so both passes see the same partitions. A small aggregate counts
     the rows of each partition; running offsets over those counts (one row per
-    partition, a proven bound) are broadcast back and added to each row's place
+    partition, a proven bound) are always broadcast back and added to each row's place
     within its partition. The result keeps the sorted partitioning, so writing it
     keeps ``pos`` order in file-name order.
     """
@@ -63,7 +62,7 @@ def with_global_position(df: DataFrame, order_by: Sequence[Column], pos_col: str
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
-    offsets = bounded_broadcast(offsets, max_partitions)
+    offsets = F.broadcast(offsets)
     # _mid = (partition index << 33) + place within the partition.
     local_place = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return (

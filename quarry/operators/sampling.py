@@ -6,24 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def take_sample(df: DataFrame, n: int, seed: int, position_cols=None) -> DataFrame:
-    """Exactly ``min(n, count)`` rows drawn without replacement, independent of
-    partitioning.
+def take_sample(df: DataFrame, n: int, seed: int) -> DataFrame:
+    """Exactly ``min(n, count)`` rows drawn without replacement.
 
-    With ``position_cols`` (columns that identify a row's stored position, such
-    as a file name and row index) every row is keyed by a seeded 64-bit hash of
-    its position and ``orderBy(key).limit(n)`` keeps only ``n`` rows per task:
-    one scan, no shuffle of the table. The position columns are dropped.
-
-    Without them, copies of a row are counted with a partial aggregate,
-    expanded back to one row per copy with its copy number, and keyed by a
-    hash of (content, copy number), which costs one aggregation of the table.
+    Copies of a row are counted with a partial aggregate, expanded back to one row
+    per copy with its copy number, and keyed by a seeded hash of both. The choice
+    does not depend on partitions or on how the input is stored.
     """
-    if position_cols:
-        pos = [F.col(c) for c in position_cols]
-        keep = [c for c in df.columns if c not in position_cols]
-        keyed = df.withColumn("_key", F.xxhash64(F.lit(seed), *pos))
-        return keyed.orderBy("_key", *pos).limit(n).select(*keep)
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     copies = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))

@@ -14,7 +14,7 @@ from quarry.session import job_output
 from quarry.sources import files
 from quarry.sources.records import delimited_records
 from quarry.sources.sinks import read_text_pairs, write_routed, write_text
-from quarry.sources.tables import text_folder
+from quarry.sources.tables import load, text_folder
 
 
 # --------------------------------------------------------------------- reading
@@ -51,35 +51,34 @@ def high_scorer_ages(spark: SparkSession, data_dir: str, min_score: int = 80) ->
 
 
 # SQL projection and filter over the student score table.
-HIGH_SCORERS_QUERY = "SELECT name, source FROM students WHERE source >= {min_score}"
+HIGH_SCORERS_QUERY = "SELECT name, source FROM {students} WHERE source >= {min_score}"
 
 
 def high_scorers(spark: SparkSession, data_dir: str, min_score: int = 80) -> DataFrame:
-    """Students scoring at least ``min_score``, selected with Spark SQL over a
-    temporary view of the parsed score arrays (repeats kept)."""
+    """Students scoring at least ``min_score``, selected with Spark SQL over
+    the parsed score arrays (repeats kept)."""
     students = files.read_json_arrays(text_folder(spark, data_dir, "/json/students/"),
                                       "name string, source bigint")
-    students.createOrReplaceTempView("students")
-    return spark.sql(HIGH_SCORERS_QUERY.format(min_score=int(min_score)))
+    return spark.sql(HIGH_SCORERS_QUERY, students=students, min_score=int(min_score))
 
 
 def pack_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact every small file into one (name, content) archive; returns the archive."""
     dst = job_output(spark, "packed_files", data_dir)
-    files.pack_small_files(text_folder(spark, data_dir, "/"), dst, mode="overwrite")
+    files.pack_small_files(load(spark, data_dir, "text_files"), dst, mode="overwrite")
     return files.read_packed_files(spark, dst)
 
 
 def read_packed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the files, then read the archive back byte for byte."""
     dst = job_output(spark, "packed_files_roundtrip", data_dir)
-    files.pack_small_files(text_folder(spark, data_dir, "/"), dst, mode="overwrite")
+    files.pack_small_files(load(spark, data_dir, "text_files"), dst, mode="overwrite")
     return files.read_packed_files(spark, dst)
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file with folder, name, byte size, line count and modification time."""
-    return files.file_inventory(text_folder(spark, data_dir, "/"))
+    return files.file_inventory(load(spark, data_dir, "text_files"))
 
 
 # ----------------------------------------------------------------- word counts

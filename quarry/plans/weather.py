@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import latest_per_key
 from quarry.operators.ranking import top_n_per_group, with_global_position
-from quarry.session import bounded_broadcast, job_output
+from quarry.session import job_output
 from quarry.sources.records import weather_fields, weather_readings
 from quarry.sources.sinks import write_routed
 from quarry.sources.tables import load
 
-STATION_ROWS_LIMIT = 2_000_000
-
 
 def distinct_readings(weather_log: DataFrame) -> DataFrame:
     """Valid readings, one row per ``reading_id`` (copies are identical rows)."""
@@ -200,8 +198,7 @@ def station_yearly_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     r = weather_readings(load(spark, data_dir, "weather_log")).where(F.col("station_id").isNotNull())
     agg = r.groupBy("station_id", F.year("obs_time").alias("yr")).agg(F.max("reading").alias("max_reading"))
-    names = bounded_broadcast(current_station_rows(load(spark, data_dir, "stations")).select("station_id", "name"),
-                              STATION_ROWS_LIMIT)
+    names = current_station_rows(load(spark, data_dir, "stations")).select("station_id", "name")
     return agg.join(names, "station_id", "left").select("station_id", "yr", "name", "max_reading")
 
 

@@ -25,9 +25,9 @@ from quarry.functions.text import (
 # ---------------------------------------------------------------- weather feeds
 
 # Timestamped feed: date and time, one tab, an integer reading followed by "c".
-TSV_LINE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\t-?[0-9]+c$"
+TSV_LINE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\t-?[0-9]+c\z"
 # Fixed-width feed: eight digits yyyyMMdd directly followed by the reading.
-FIXED_LINE_RE = r"^[0-9]{8}-?[0-9]+$"
+FIXED_LINE_RE = r"^[0-9]{8}-?[0-9]+\z"
 # White space stripped from both ends of a line: space, tab, LF, CR, FF, VT.
 LINE_WHITESPACE = " \t\n\r\f\u000b"
 
@@ -47,10 +47,11 @@ def weather_fields(df: DataFrame) -> DataFrame:
     s = F.trim(F.col("line"), F.lit(LINE_WHITESPACE))
     tsv = (F.col("feed") == "tsv") & s.rlike(TSV_LINE_RE)
     fixed = (F.col("feed") == "fixed") & s.rlike(FIXED_LINE_RE)
+    # Cast straight to a time without zone: no session time zone can shift it.
     ts = (
-        F.when(tsv, F.try_to_timestamp(F.substring(s, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss")))
-        .when(fixed, F.try_to_timestamp(F.substring(s, 1, 8), F.lit("yyyyMMdd")))
-    ).cast("timestamp_ntz")
+        F.when(tsv, F.substring(s, 1, 19))
+        .when(fixed, F.concat_ws("-", F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2)))
+    ).try_cast("timestamp_ntz")
     value = (
         F.when(tsv, F.substring(s, F.lit(21), F.length(s) - 21).try_cast("bigint"))
         .when(fixed, F.substring(s, 9, 1 << 30).try_cast("bigint"))
@@ -113,7 +114,7 @@ def valid_videos(video_logs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- phone traffic
 
 # A byte count: optional sign, digits with an optional fraction.
-BYTES_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+BYTES_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def traffic_fields(df: DataFrame) -> DataFrame:

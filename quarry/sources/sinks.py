@@ -22,7 +22,7 @@ def read_text_pairs(spark, path: str, key: str, value: str, value_type: str = "b
     """Read lines written by ``write_text`` for two columns, splitting at the last
     ``sep`` so that a key may itself contain the separator."""
     lines = spark.read.option("lineSep", "\n").text(path)
-    pattern = f"(?s)^(.*){sep}([^{sep}]*)$"
+    pattern = f"(?s)^(.*){sep}([^{sep}]*)\\z"
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias(key),
         F.regexp_extract("value", pattern, 2).cast(value_type).alias(value),

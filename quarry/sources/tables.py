@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: File streams skip files this much older than the newest one seen; late files must count.
+ANY_AGE = "36500d"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -38,6 +42,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def single_file_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Size and modification time of a table stored as one file; empty for a folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return "" if status.isDirectory() else f":{status.getLen()}:{status.getModificationTime()}"
+
+
 def stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Table ``name`` of ``data_dir`` read as a stream of its Parquet files.
 
@@ -47,7 +59,7 @@ def stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if is_directory(spark, path):

@@ -86,9 +86,7 @@ def test_sampling_invariants(spark, small_dir):
     assert len(t1) == 3
     from quarry.operators.sampling import take_sample
 
-    placed = spark.read.parquet(small_dir + "/phone_flows.parquet").select(
-        "path", "line", F.col("_metadata.file_name").alias("f"), F.col("_metadata.row_index").alias("r"))
-    assert rows(take_sample(placed.repartition(5), 3, 3, ["f", "r"])) == t1   # independent of partitioning
+    assert rows(take_sample(base.repartition(5), 3, 3)) == t1   # independent of partitions and files
     assert rows(take_sample(base, 3, 3)) == rows(take_sample(base.repartition(5), 3, 3))
     from collections import Counter
     have = Counter(tuple(r) for r in base.collect())
@@ -99,3 +97,11 @@ def test_take_sample_small_input_returns_all(spark):
     df = spark.createDataFrame([("a", "x"), ("a", "x")], "path string, line string")
     from quarry.operators.sampling import take_sample
     assert rows(take_sample(df, 3, 1)) == [("a", "x"), ("a", "x")]
+
+
+def test_numbers_ending_in_carriage_return_are_invalid(spark):
+    from quarry.functions.text import DECIMAL_RE, DIGITS_RE, INTEGER_RE, parse_long
+    from quarry.sources.records import BYTES_RE
+    df = spark.createDataFrame([("7",), ("7\r",), ("7\n",)], "s string")
+    for pattern in (INTEGER_RE, DECIMAL_RE, DIGITS_RE, BYTES_RE):
+        assert [r[0] for r in df.select(parse_long("s", pattern)).collect()] == [7, None, None]

@@ -74,11 +74,8 @@ def test_interval_counts_keep_late_lines(spark, tmp_path):
     d = write_tables(spark, str(tmp_path / "t"), lines=(data, "line string, ts timestamp_ntz"))
     from quarry.sources.tables import stream
 
-    counts = wc.per_interval_word_count(stream(spark, d, "lines", max_files=1), "ts")
-    sink = BatchFolderSink(str(tmp_path / "sink"))
-    q = wc.start_update_stream(counts, sink, str(tmp_path / "ck"))
-    q.awaitTermination()
-    got = rows(latest_per_key(sink.read(spark, counts.schema), ["batch_start", "word"], ["cnt"]))
+    words = wc.interval_words(stream(spark, d, "lines", max_files=1), "ts")
+    got = rows(streams._interval_totals(spark, words, str(tmp_path / "job"), None))
     assert got == [(t0, "a", 2), (t0, "b", 2), (t0 + dt.timedelta(seconds=5), "a", 1)]
 
 
@@ -113,15 +110,24 @@ def test_weather_ingest_dedupes_across_batches_and_restarts(spark, tmp_path):
     assert raw.isStreaming
 
 
-def test_interval_counts_with_watermark(spark, tmp_path):
-    t0 = dt.datetime(2024, 2, 1, 0, 0, 0)
-    data = [("a b", t0), ("a", t0 + dt.timedelta(seconds=6))]
-    d = write_tables(spark, str(tmp_path / "t"), lines=(data, "line string, ts timestamp_ntz"))
-    from quarry.sources.tables import stream
+def test_old_files_arriving_late_are_counted(spark, tmp_path):
+    land, base = tmp_path / "land", str(tmp_path / "job")
+    land.mkdir()
+    _land(str(land), "new.txt", ["x"], 1_700_000_000)
+    streams.file_word_count(spark, str(land), base)
+    _land(str(land), "old.txt", ["late"], 1_700_000_000 - 400 * 86_400)
+    assert rows(streams.file_word_count(spark, str(land), base)) == [(0, "x", 1), (1, "late", 1)]
 
-    counts = wc.per_interval_word_count(stream(spark, d, "lines"), "ts", watermark="1 hour")
-    sink = BatchFolderSink(str(tmp_path / "sink"))
-    q = wc.start_update_stream(counts, sink, str(tmp_path / "ck"))
-    q.awaitTermination()
-    got = rows(latest_per_key(sink.read(spark, counts.schema), ["batch_start", "word"], ["cnt"]))
-    assert got == [(t0, "a", 1), (t0, "b", 1), (t0 + dt.timedelta(seconds=5), "a", 1)]
+
+def test_rewritten_table_is_read_again(spark, tmp_path, fresh_output):
+    schema = "topic string, partition_id int, msg_offset long, msg_time timestamp_ntz, msg_key binary, msg_value binary"
+    t = dt.datetime(2024, 2, 1)
+    for n in (2, 5):
+        data = [("access", 0, i, t, None, f"{i},ann,/,200".encode()) for i in range(n)]
+        d = write_tables(spark, str(tmp_path), topic_messages=(data, schema))
+        assert streams.stream_blacklist_filter(spark, d).count() == n
+
+
+def test_delete_statement_is_written_in_the_database_dialect(spark):
+    deletes = {db: JdbcBatchSink(f"jdbc:{db}://host/db", "counts").statements(spark)[1] for db in ("mysql", "postgresql")}
+    assert deletes == {"mysql": "DELETE FROM counts WHERE `batch_id` = ?", "postgresql": 'DELETE FROM counts WHERE "batch_id" = ?'}
