@@ -41,9 +41,10 @@ SKETCH_BITS = 1024
 DEVIATIONS = 6
 #: Sketches compared with each other at once; a larger group is dealt into cells of pairs of chunks.
 CHUNK = 1500
-#: Below this part of the largest distance a pair is almost surely similar; so many others of a set are tried at once.
+#: Below this part of the largest distance a pair is almost surely similar.
 SURE = 0.8
-DOUBTFUL = 8
+#: So many doubtful pairs of a set are tried at first, and so many times more in each further round.
+PATIENCE = 8
 
 
 def _mixed(x: np.ndarray, salt: int) -> np.ndarray:
@@ -150,13 +151,13 @@ def nearest_hubs(shared: DataFrame, sketches: DataFrame) -> DataFrame:
 
 
 def close_pairs(ids: Sequence[int], sizes: np.ndarray, groups: np.ndarray, sketches: np.ndarray,
-                failed: Sequence[Container[int]], band: int) -> Iterator[tuple[int, int]]:
+                failed: Sequence[Container[int]], band: int, patience: int = PATIENCE) -> Iterator[tuple[int, int]]:
     """Pairs of one group of sets that may join its parts, closest first for each set.
 
     ``groups`` says which sets are joined already, and ``failed`` holds for each set
     the smaller ids that it is known not to be similar to. A pair given counts as
-    joined from then on, except for a few doubtful ones of each set, so there are at
-    most in proportion as many pairs as sets.
+    joined from then on, except for ``patience`` doubtful ones of each set, so there
+    are at most in proportion as many pairs as sets.
     """
     root = {g: g for g in groups.tolist()}
 
@@ -178,11 +179,11 @@ def close_pairs(ids: Sequence[int], sizes: np.ndarray, groups: np.ndarray, sketc
                 continue
             yield ids[low], ids[high]
             doubtful += distance[k] > SURE * limit[k]
-            if distance[k] <= SURE * limit[k] or doubtful > DOUBTFUL:
+            if distance[k] <= SURE * limit[k] or doubtful > patience:
                 root[mine] = other
 
 
-def remaining_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, failed: DataFrame) -> DataFrame:
+def remaining_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, failed: DataFrame, patience: int) -> DataFrame:
     """Pairs (``a``, ``b``) of sets that share a key and may be similar, but are not connected yet.
 
     Keys with the same members are compared once. Members are compared chunk by
@@ -208,7 +209,7 @@ def remaining_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, f
         rows = (row for columns in batches for row in zip(*columns, strict=True))
         for (_, _, _, band), group in groupby(rows, key=lambda r: r[:4]):
             _, _, _, _, ids, joined, sizes, sketched, apart = zip(*group, strict=True)
-            yield from close_pairs(ids, np.array(sizes), np.array(joined), np.array(sketched).view(np.uint64), [set(x or ()) for x in apart], band)
+            yield from close_pairs(ids, np.array(sizes), np.array(joined), np.array(sketched).view(np.uint64), [set(x or ()) for x in apart], band, patience)
 
     return map_partitions(ordered, compare, "a long, b long").distinct()
 
@@ -256,12 +257,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text_col: str =
 
     tested = scratch.save(nearest_hubs(shared, sketches))
     links = scratch.save(similar_pairs(tested, texts, scratch))
+    labels, patience = components(links, scratch), PATIENCE
     while True:
-        labels = components(links, scratch)
-        pairs = scratch.save(remaining_pairs(shared, sketches, labels, tested.join(links, ["a", "b"], "left_anti")))
+        pairs = scratch.save(remaining_pairs(shared, sketches, labels, tested.join(links, ["a", "b"], "left_anti"), patience))
         if pairs.isEmpty():
             break
-        tested, links = scratch.save(tested.union(pairs)), scratch.save(links.union(similar_pairs(pairs, texts, scratch)))
+        found = scratch.save(similar_pairs(pairs, texts, scratch))
+        tested, patience = scratch.save(tested.union(pairs)), patience * PATIENCE
+        if not found.isEmpty():
+            links = scratch.save(links.union(found))
+            labels = components(links, scratch)
     counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("n_links"))
     grouped = (classes.join(labels.withColumnRenamed("id", "first"), "first", "left").join(counts, "first", "left")
                .select(*digest, F.coalesce("component", "first").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
