@@ -8,7 +8,7 @@ copies of one reading; jobs whose answer depends on multiplicity collapse them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import latest_per_key
@@ -289,3 +289,37 @@ def rebalance_partitions(spark: SparkSession, data_dir: str, n: int = 200) -> Da
 def with_partition_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weather row labelled with the zero-based id of the partition holding it."""
     return load(spark, data_dir, "weather_log").withColumn("partition_id", F.spark_partition_id())
+
+
+# ---------------------------------------------------------- delays and histories
+
+def late_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the readings that arrived over a day after they were taken.
+
+    A fixed-feed line gives only a date, so its delay runs from the end of that
+    day. Delays are whole seconds; median and 90th percentile are delays that occur.
+    """
+    taken = F.when(F.col("feed") == "fixed", F.col("obs_time") + F.expr("INTERVAL '1' DAY")).otherwise(F.col("obs_time"))
+    delayed = (distinct_readings(load(spark, data_dir, "weather_log"))
+               .select("station_id", (F.col("received_at") - taken).alias("delay")).where("delay > INTERVAL '24' HOUR"))
+    seconds = F.expr("extract(DAY FROM delay) * 86400L + extract(HOUR FROM delay) * 3600 "
+                     "+ extract(MINUTE FROM delay) * 60 + CAST(floor(extract(SECOND FROM delay)) AS BIGINT)")
+    return delayed.select("station_id", seconds.alias("delay")).groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("late_readings"),
+        F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY delay) AS BIGINT)").alias("median_delay"),
+        F.expr("CAST(percentile_disc(0.9) WITHIN GROUP (ORDER BY delay) AS BIGINT)").alias("p90_delay"),
+        F.max("delay").alias("max_delay"))
+
+
+def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, each name with the time from which and until which it was current.
+
+    Of several names at one time the greatest counts, null losing to any text;
+    repeating the current name starts no new interval.
+    """
+    by_time = Window.partitionBy("station_id").orderBy("updated_at")
+    named = load(spark, data_dir, "stations").groupBy("station_id", "updated_at").agg(F.max("name").alias("name"))
+    changed = (named.withColumn("first", F.row_number().over(by_time) == 1).withColumn("before", F.lag("name").over(by_time))
+               .where(F.col("first") | ~F.col("name").eqNullSafe(F.col("before"))))
+    return changed.select("station_id", "name", F.col("updated_at").alias("valid_from"),
+                          F.lead("updated_at").over(by_time).alias("valid_to"))

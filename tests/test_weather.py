@@ -173,3 +173,34 @@ def test_clean_readings_and_quarantine_replace_output(spark, tmp_path):
     assert got == [(1, "a", dt.date(2019, 1, 28), 39), (2, None, dt.date(2019, 1, 28), -2)]
     folder = job_output(spark, "clean_weather_readings", d)
     assert rows(weather.quarantine_table(spark, folder), "reading_id", "line") == [(3, "bad")]
+
+
+def test_observation_times_ignore_the_session_time_zone(spark):
+    df = spark.createDataFrame([("tsv", "2019-03-10 02:30:00\t1c"), ("fixed", "201903101")], "feed string, line string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [str(r[0]) for r in weather_fields(df).select(F.col("obs_time").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == ["2019-03-10 02:30:00", "2019-03-10 00:00:00"]
+
+
+def test_late_reading_report(spark, tmp_path):
+    def at(day, second=0):
+        return dt.datetime(2020, 1, day, 0, 0, second, 900_000)
+    d = _tables(spark, tmp_path, [
+        (1, "s", "tsv", "2020-01-01 00:00:00\t1c", at(2)), (1, "s", "tsv", "2020-01-01 00:00:00\t1c", at(2)),
+        (2, "s", "tsv", "2020-01-01 00:00:00\t1c", at(3, 5)), (3, "s", "fixed", "202001011", at(3, 7)),
+        (4, "s", "fixed", "202001011", at(2)), (5, "s", "tsv", "bad", at(9)), (6, None, "tsv", "2020-01-01 00:00:00\t1c", at(9)),
+        (7, "t", "tsv", "2020-01-01 00:00:00\t1c", dt.datetime(2020, 1, 2))], [])
+    day = 86_400
+    assert rows(weather.late_reading_report(spark, d)) == [(None, 1, 8 * day, 8 * day, 8 * day), ("s", 3, day + 7, 2 * day + 5, 2 * day + 5)]
+
+
+def test_station_name_history(spark, tmp_path):
+    t = [dt.datetime(2020, 1, i + 1) for i in range(6)]
+    d = _tables(spark, tmp_path, [], [("s", "a", t[0]), ("s", "a", t[1]), ("s", "b", t[2]), ("s", "a ", t[2]), ("s", None, t[3]),
+                                      ("s", "b", t[4]), ("s", None, t[4]), ("u", None, t[5]), ("u", None, t[5])])
+    assert rows(weather.station_name_history(spark, d)) == sort_rows([
+        ("s", "a", t[0], t[2]), ("s", "b", t[2], t[3]), ("s", None, t[3], t[4]), ("s", "b", t[4], None), ("u", None, t[5], None)])
