@@ -41,8 +41,6 @@ SKETCH_BITS = 1024
 DEVIATIONS = 6
 #: Sketches compared with each other at once; a larger group is dealt into cells of pairs of chunks.
 CHUNK = 1500
-#: Below this part of the largest distance a pair is almost surely similar.
-SURE = 0.8
 #: So many doubtful pairs of a set are tried at first, and so many times more in each further round.
 PATIENCE = 8
 
@@ -112,6 +110,16 @@ def farthest(sizes, band: int):
     return apart if rate == 1 else apart * rate + (apart * rate) ** 0.5 * DEVIATIONS
 
 
+def surely_similar(sizes: np.ndarray, band: int) -> np.ndarray:
+    """The sketch distance below which a pair is almost surely similar.
+
+    Shingles that flip the same bit cancel out, so a distance is less than the
+    number of differences that it stands for.
+    """
+    expected = sizes * ((100 - SIMILAR) / (100 + SIMILAR)) * _rate(band, SKETCH_SHINGLES)
+    return SKETCH_BITS / 2 * (1 - np.exp(-2 / SKETCH_BITS * np.maximum(0, expected - 4 * np.sqrt(expected))))
+
+
 BANDS = "array<struct<band:int,keys:array<long>,sketch:array<long>>>"
 
 
@@ -168,8 +176,9 @@ def close_pairs(ids: Sequence[int], sizes: np.ndarray, groups: np.ndarray, sketc
 
     for i in range(len(ids) - 1):
         distance = np.bitwise_count(sketches[i + 1:] ^ sketches[i]).sum(axis=1)
-        limit = farthest(sizes[i + 1:] + sizes[i], band)
-        near = np.flatnonzero((distance <= limit) & (groups[i + 1:] != groups[i]))
+        both = sizes[i + 1:] + sizes[i]
+        doubt = distance > surely_similar(both, band)
+        near = np.flatnonzero((distance <= farthest(both, band)) & (groups[i + 1:] != groups[i]))
         doubtful = 0
         for k in near[np.argsort(distance[near], kind="stable")]:
             j = k + i + 1
@@ -178,8 +187,8 @@ def close_pairs(ids: Sequence[int], sizes: np.ndarray, groups: np.ndarray, sketc
             if mine == other or ids[low] in failed[high]:
                 continue
             yield ids[low], ids[high]
-            doubtful += distance[k] > SURE * limit[k]
-            if distance[k] <= SURE * limit[k] or doubtful > patience:
+            doubtful += doubt[k]
+            if not doubt[k] or doubtful > patience:
                 root[mine] = other
 
 

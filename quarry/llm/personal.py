@@ -103,7 +103,7 @@ def instances(text: str) -> Iterator[tuple[str, int, int, str, list[str]]]:
             yield "number", a, b, text[a:b], context_patterns(text, a, b)
 
 
-FOUND = f"array<struct<kind:string,start:long,end:long,instance:string,patterns:array<string>>>"
+FOUND = "array<struct<kind:string,start:long,end:long,instance:string,patterns:array<string>>>"
 
 
 def find_instances(docs: DataFrame, key: str, text_col: str) -> DataFrame:
@@ -177,7 +177,6 @@ def redacted(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> Da
         return "".join(parts) + text[done:]
 
     rest = [c for c in docs.columns if c != text_col]
-    where = rest.index(key)
     texts = docs.join(bounded_broadcast(extra.withColumnRenamed("extra", "_extra"), 100_000), key, "left").select(*rest, text_col, "_extra")
 
     def run(*columns: list) -> Iterator[tuple]:

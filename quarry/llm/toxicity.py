@@ -18,10 +18,11 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_columns
+from quarry.llm.training import bounded_sample, id_part
 from quarry.sources.tables import load
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -171,9 +172,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", sample: int =
     tables, which bounds the model. Three quarters of them give word counts, the
     last quarter the calibration. Rows without a label or text are left out.
     """
-    chosen = (labels.where("toxic is not null").select(key, "toxic", F.xxhash64(key).alias("_order"))
-              .orderBy("_order", key).limit(sample))
-    known = (docs.select(key, "text").where("text is not null").join(F.broadcast(chosen), key)
+    chosen = bounded_sample(labels.where("toxic is not null").select(key, "toxic"), key, sample)
+    known = (docs.select(key, "text").where("text is not null").join(chosen, key)
              .select("text", "toxic", (F.pmod("_order", F.lit(4)) == 0).alias("held")))
 
     def count(texts: list, labelled: list) -> Iterator[tuple]:
@@ -215,11 +215,6 @@ def score_documents(docs: DataFrame, model: ToxicityModel, key: str = "doc_id")
     return map_columns(docs.select(key, "text"), rate, f"`{key}` {docs.schema[key].dataType.simpleString()}, score double, segments {SEGMENTS}")
 
 
-def id_part(parts: int) -> Column:
-    """A fixed part from 0 of each document, by its id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
-
-
 TOXIC = 0.7
 
 
