@@ -82,6 +82,17 @@ def delete_newest(cells: DataFrame, targets: DataFrame) -> DataFrame:
             .select(*CELL_COLUMNS))
 
 
+def delete_newest_of_column(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
+    """Remove every stored row of one column's cells at their highest version.
+
+    Other columns pass through as they are; only the column's own rows are shuffled.
+    """
+    mine = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+    top = F.max("version").over(Window.partitionBy("row_key"))
+    older = cells.where(mine).withColumn("_top", top).where(F.col("version") < F.col("_top"))
+    return cells.where(~mine).select(*CELL_COLUMNS).unionByName(older.select(*CELL_COLUMNS))
+
+
 def pivot_current(cells: DataFrame, columns: Sequence[tuple[str, str, str]]) -> DataFrame:
     """One row per row key with the current value of each (family, qualifier) as a
     column named by the third element; computed in one aggregation by row key

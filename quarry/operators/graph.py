@@ -8,13 +8,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quarry.operators.pairs import self_pairs
+from quarry.operators.pairs import self_pairs, shuffle_partitions
 from quarry.session import checkpointed
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_iter: int = 50,
              num_partitions: int | None = None, nodes_per_partition: int = 200_000,
-             checkpoint_every: int = 1) -> DataFrame:
+             checkpoint_every: int = 1, links_per_task: int = 1_000_000) -> DataFrame:
     """PageRank of every node of ``edges(src, dst)`` (a null ``dst`` marks a page
     without links).
 
@@ -25,7 +25,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
     below ``tol``, or after ``max_iter``.
 
     Links are collapsed to (src, dst, weight) once and hash-partitioned by
-    ``src``; each round joins them with the ranks, sums contributions per target
+    ``src``, those of a page with more than ``links_per_task`` targets over several
+    partitions, to which only its one rank row is copied; each round joins them with the ranks, sums contributions per target
     (partial aggregation absorbs hub pages) and writes the new ranks to the
     checkpoint folder, which cuts the lineage. With ``checkpoint_every`` > 1 the
     ranks are persisted in between instead, so a lost executor costs at most
@@ -45,11 +46,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
     weighted = (links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_mult"))
                 .join(outdeg, "src")
                 .select("src", "dst", (F.col("_mult") / F.col("_deg")).alias("w")))
-    weighted = checkpointed(weighted.repartition(parts, "src"))
+    targets = weighted.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / links_per_task).cast("int").alias("_parts"))
+    hubs = checkpointed(targets.where("_parts > 1"))
+    has_hubs = not hubs.isEmpty()
+    if has_hubs:
+        parts = max(parts, shuffle_partitions(edges))
+        weighted = weighted.join(hubs, "src", "left").withColumn(
+            "_part", F.pmod(F.xxhash64("dst"), F.coalesce("_parts", F.lit(1))).cast("int")).drop("_parts")
+    on = ["src", "_part"] if has_hubs else ["src"]
+    weighted = checkpointed(weighted.repartition(parts, *on))
     ranks = checkpointed(nodes.select("node", F.lit(1.0).alias("rank")).repartition(parts, "node"))
     base = (1.0 - damping) / n_nodes
     for round_no in range(max_iter):
-        contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        sent = ranks.select(F.col("node").alias("src"), "rank")
+        if has_hubs:
+            sent = (sent.join(hubs, "src", "left")
+                    .withColumn("_part", F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))).drop("_parts"))
+        contrib = (weighted.join(sent, on)
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
         new = (ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
                .select("node", "rank", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("_new")))

@@ -53,10 +53,7 @@ def scan_column(spark: SparkSession, data_dir: str, family: str = "address", qua
 
 def delete_cells(spark: SparkSession, data_dir: str, family: str = "info", qualifier: str = "age") -> DataFrame:
     """Delete the newest version of one column in every row; write the table."""
-    cells = _cells(spark, data_dir)
-    targets = cells.select("row_key").distinct().select(
-        "row_key", F.lit(family).alias("family"), F.lit(qualifier).alias("qualifier"))
-    kept = C.delete_newest(cells, targets)
+    kept = C.delete_newest_of_column(_cells(spark, data_dir), family, qualifier)
     out = job_output(spark, "profile_cells_deleted", data_dir)
     kept.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*C.CELL_COLUMNS)

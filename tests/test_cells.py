@@ -73,3 +73,10 @@ def test_word_count_cells(spark, tmp_path):
         "path string, line_no bigint, line string, modified_at timestamp_ntz"))
     assert rows(profiles.word_count_to_cells(spark, d)) == [("a", "content", "count", "2"),
                                                            ("b", "content", "count", "1")]
+
+
+def test_deleting_from_a_column_equals_deleting_its_cells(spark):
+    rows_in = [("r", "info", "age", 1, "x"), ("r", "info", "age", 2, "y"), ("r", "info", "age", 2, "z"), ("q", "info", "age", 5, "y"),
+               ("r", "info", "name", 9, "n")]
+    cells = spark.createDataFrame(rows_in, "row_key string, family string, qualifier string, version long, cell_value string")
+    assert rows(C.delete_newest_of_column(cells, "info", "age")) == [("r", "info", "age", 1, "x"), ("r", "info", "name", 9, "n")]

@@ -32,6 +32,13 @@ def test_one_round_fixture(spark):
     assert got == {"A": 0.4625, "B": 1.3125, "C": 1.3125, "D": 0.4625}
 
 
+def test_hub_links_spread_over_tasks_without_changing_ranks(spark):
+    links = [("hub", f"p{i}") for i in range(60)] + [(f"p{i}", "hub") for i in range(60)] + [("p1", "p2"), ("p9", None)]
+    edges = spark.createDataFrame(links, "src string, dst string")
+    plain, spread = ({r.node: round(r.rank, 9) for r in pagerank(edges, max_iter=3, links_per_task=n).collect()} for n in (1000, 7))
+    assert plain == spread and len(plain) == 61
+
+
 def test_link_edges_and_pagerank_match_brute_force(spark, odd_dir):
     import pyarrow.parquet as pq
 
