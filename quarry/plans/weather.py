@@ -221,7 +221,7 @@ def station_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.operators.joins import broadcast_lookup_join
 
     dim = current_station_rows(load(spark, data_dir, "stations")).select("station_id", "name")
-    return broadcast_lookup_join(_weather_rows(spark, data_dir), dim, "station_id", STATION_ROWS_LIMIT) \
+    return broadcast_lookup_join(_weather_rows(spark, data_dir), dim, "station_id") \
         .select("reading_id", "station_id", "line", "name")
 
 
@@ -231,7 +231,7 @@ def strict_station_join(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.operators.joins import strict_lookup_join
 
     dim = current_station_rows(load(spark, data_dir, "stations")).select("station_id", "name")
-    return strict_lookup_join(_weather_rows(spark, data_dir), dim, "station_id", "error", STATION_ROWS_LIMIT) \
+    return strict_lookup_join(_weather_rows(spark, data_dir), dim, "station_id", "error") \
         .select("reading_id", "station_id", "line", "name")
 
 
