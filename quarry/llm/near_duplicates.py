@@ -35,8 +35,8 @@ SIMILAR = 75
 BLOCKS = 40
 #: Shingles of a middle-sized set of a band that its blocks cover, and its distance sketch.
 BLOCK_SHINGLES = 80
-SKETCH_SHINGLES = 400
-SKETCH_BITS = 1024
+SKETCH_SHINGLES = 1200
+SKETCH_BITS = 4096
 #: Sampled differences stay below their mean plus this many standard deviations.
 DEVIATIONS = 6
 #: Sketches compared with each other at once; a larger group is dealt into cells of pairs of chunks.
@@ -95,16 +95,13 @@ def block_keys(hashes: np.ndarray, band: int) -> np.ndarray:
 
 
 def parity_sketch(hashes: np.ndarray, band: int) -> np.ndarray:
-    """The parity of the number of shingles at each of 1024 bits, as longs."""
+    """The parity of the number of shingles at each bit, as longs."""
     bits = _mixed(_share(hashes, _rate(band, SKETCH_SHINGLES)), 6) % np.uint64(SKETCH_BITS)
     return np.packbits(np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).view(np.int64)
 
 
-def farthest(sizes, band: int):
-    """The largest sketch distance that two similar sets can have, given the sum of their sizes.
-
-    Works on numbers, arrays and Spark columns alike.
-    """
+def farthest(sizes: np.ndarray, band: int) -> np.ndarray:
+    """The largest sketch distance that two similar sets can have, given the sum of their sizes."""
     apart = sizes * ((100 - SIMILAR) / (100 + SIMILAR))
     rate = _rate(band, SKETCH_SHINGLES)
     return apart if rate == 1 else apart * rate + (apart * rate) ** 0.5 * DEVIATIONS
@@ -140,6 +137,7 @@ def _distance(a: Column, b: Column) -> Column:
 
 
 def _farthest(sizes: Column, band: Column) -> Column:
+    """The same distance as a column expression."""
     choices = F.create_map(*[x for k in range(64) for x in (F.lit(k), F.lit(_rate(k, SKETCH_SHINGLES)))])
     apart, rate = sizes * ((100 - SIMILAR) / (100 + SIMILAR)), choices[band]
     return F.when(rate == 1, apart).otherwise(apart * rate + F.sqrt(apart * rate) * DEVIATIONS)
@@ -279,9 +277,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text_col: str =
     counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("n_links"))
     grouped = (classes.join(labels.withColumnRenamed("id", "first"), "first", "left").join(counts, "first", "left")
                .select(*digest, F.coalesce("component", "first").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    result = checkpointed(signed.select("id", *digest).join(grouped, digest, "left")
-            .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    result = checkpointed(
+        signed.select("id", *digest).join(grouped, digest, "left")
+        .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
+                F.coalesce("n_links", F.lit(0)).alias("n_links")))
     scratch.remove()
     return result
 
