@@ -34,6 +34,8 @@ SAMPLE = 40_000
 PRIOR = 4.0
 #: Every word costs this much, so that only dense toxic wording makes a long segment.
 DRIFT = 1.0
+#: A repeated word counts again after this many words; passing them costs more than one word brings.
+REPEAT = 30
 LEAST_DOCS = 2
 MEMO = 300_000
 
@@ -75,14 +77,19 @@ class ToxicityModel:
     def segments(self, words: Sequence[str]) -> list[tuple[int, int, float]]:
         """All maximal scoring segments as (first word, end word, score).
 
-        A word counts where it first stands: saying it again is no new evidence,
-        and a text that repeats one word would otherwise outweigh all others.
+        Saying a word again within ``REPEAT`` words is no new evidence, and a
+        passage that repeats one word would otherwise outweigh all others. Farther
+        on the word counts again, so passages do not depend on the text before them.
         """
         get, slow = self.memo.get, self.word
         scores = [s if (s := get(w)) is not None else slow(w) for w in words]
-        seen: set[str] = set()
-        return maximal_segments([(i, s) for i, s in enumerate(scores)
-                                 if s > DRIFT and not (words[i] in seen or seen.add(words[i]))])
+        counts_from: dict[str, int] = {}
+        positive = []
+        for i, s in enumerate(scores):
+            if s > DRIFT and i >= counts_from.get(words[i], 0):
+                counts_from[words[i]] = i + REPEAT
+                positive.append((i, s))
+        return maximal_segments(positive)
 
     def excess(self, segment_scores: Iterable[float], n_words: int) -> float:
         """How far the segments of a text of ``n_words`` words exceed chance, in all."""

@@ -30,6 +30,14 @@ def test_segments_match_the_definition():
         assert [(a, b, round(s, 6)) for a, b, s in found] == expected
 
 
+def test_a_passage_counts_though_its_words_stood_alone_before():
+    bad = ["vrokzug", "zwakkel", "kwybber", "xulfing"]  # invented insults
+    model = toxicity.ToxicityModel(dict.fromkeys(bad, 3.0))
+    alone = [w for b in bad for w in [b, *["plain"] * 40]]
+    assert model.segments(alone + bad)[-1] == (len(alone), len(alone) + 4, 8.0)
+    assert [s for _, _, s in model.segments(["vrokzug"] * 100)] == [2.0] * 4  # repeats make no long segment
+
+
 def corpus():
     rng = random.Random(2)
     plain = ["".join(rng.choice("aeioubdglmnrst") for _ in range(5)) for _ in range(300)]
