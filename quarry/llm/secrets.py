@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_columns
-from quarry.llm.spans import SPAN, count_kind, overlaps, spans_text
+from quarry.llm.spans import SPAN, count_kind, spans_text, uncovered
 from quarry.sources.tables import load
 
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -27,6 +27,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ("assign", "access", "hex")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
+#: Characters of a run that can join two values.
+JOINTS = "/_=-"
 
 #: Least entropy in bits of a 20-character window for it to look drawn at random, by character class.
 THRESHOLDS = {"hex": 3.1, "upper": 3.6, "mixed": 3.8}
@@ -96,13 +98,22 @@ def random_stretches(run: str) -> Iterator[tuple[int, int]]:
 
 
 def entropy_spans(text: str, known: Sequence[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Random-looking stretches outside the ``known`` spans and the allow list."""
+    """Random-looking stretches outside the ``known`` spans and the allow list.
+
+    Key characters also join values, as in ``<id>/<token>``, so what is left of a
+    run beside a known span is searched as well. A word before the run names only
+    the value that begins it.
+    """
     found = []
     for m in CANDIDATE.finditer(text):
-        if any(a.fullmatch(m[0]) for a in ALLOW_WHOLE) or overlaps(*m.span(), known):
+        if any(a.fullmatch(m[0]) for a in ALLOW_WHOLE):
             continue
-        if not ALLOW_BEFORE.search(text, max(0, m.start() - 24), m.start()):
-            found += [("entropy", m.start() + a, m.start() + b) for a, b in random_stretches(m[0])]
+        for start, end in uncovered(*m.span(), known):
+            part = text[start:end]
+            if end - start < WINDOW or any(a.fullmatch(part.strip(JOINTS)) for a in ALLOW_WHOLE if part != m[0]):
+                continue
+            if start > m.start() or not ALLOW_BEFORE.search(text, max(0, start - 24), start):
+                found += [("entropy", start + a, start + b) for a, b in random_stretches(part)]
     return found
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,3 +24,13 @@ def count_kind(spans: Column, kind: str) -> Column:
 
 def overlaps(start: int, end: int, spans: Sequence[tuple[str, int, int]]) -> bool:
     return any(start < b and a < end for _, a, b in spans)
+
+
+def uncovered(start: int, end: int, spans: Sequence[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` that none of ``spans`` covers, in order."""
+    for a, b in sorted((a, b) for _, a, b in spans if start < b and a < end):
+        if start < a:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end

@@ -56,6 +56,17 @@ def test_allow_list_and_words():
     assert extra("Donaudampfschifffahrtsgesellschaft some/path/to-a/long_name/of-things 1234567890123456789012") == []
 
 
+def test_secrets_joined_to_known_formats():
+    def extra(text):
+        return [text[a:b] for _, a, b in secrets.entropy_spans(text, secrets.base_spans(text))]
+
+    access, number = "AKIA" + "A1" * 8, "0a" * 12  # made up
+    assert extra(f"{access}/{RANDOM}") == extra(f"/files/{number}/{RANDOM}") == ["/" + RANDOM]
+    assert extra(f"{RANDOM}_{number}_{RANDOM}") == [RANDOM + "_", "_" + RANDOM]
+    assert extra(f"sha1 {number}/{RANDOM}") == ["/" + RANDOM]
+    assert extra(f"{number}/some/long/path/to/things {number}/123e4567-e89b-12d3-a456-426614174000 {number}-{RANDOM[:18]}") == []
+
+
 def test_report(spark, tmp_path):
     rows = [(1, f"a {RANDOM} token: 'abcdef1' " + "0a" * 12, None), (2, None, None), (3, "", "x"), (4, "a" * 300_000, None)]
     out = {r.doc_id: r for r in secrets.document_secrets(spark, write_tables(spark, str(tmp_path), documents=(rows, DOCS))).collect()}
