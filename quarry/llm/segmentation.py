@@ -4,9 +4,9 @@ The pieces of a SentencePiece vocabulary that match a word form a lattice. Forwa
 filtering adds up the weight of all ways to reach each place in it; backward
 sampling then walks from the end of the word to its start and draws each piece in
 proportion to those sums, which draws whole segmentations with their exact
-probabilities. Pieces never reach across a space, so a text is sampled word by
-word, and the lattice of a repeated word is built once. Random numbers depend only
-on the row's key and the place in its text.
+probabilities. No piece has a space behind another character, so a text is sampled
+word by word, each with all spaces before it, and the lattice of a repeated word is
+built once. Random numbers depend only on the row's key and the place in its text.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ class PieceVocabulary:
             if model.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
                 self.texts[i] = bytes([int(piece[3:5], 16)])
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)) and SPACE not in piece[1:]:
+            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 piece = piece.replace(SPACE, " ")
                 self.pieces[piece] = (i | len(piece) << 16, (1 / (normaliser * (1 - model.get_score(i)))) ** sharpness)
                 self.texts[i] = piece.encode()
@@ -75,7 +75,7 @@ class PieceVocabulary:
         # A mark that no piece has behind a letter or digit starts a word of its own there.
         joined = {b for p in self.pieces for a, b in pairwise(p) if a.isalnum() and a not in RAISED and not b.isalnum()}
         marks = re.escape("".join(c for c in MARKS if c not in joined)) or "\n"
-        self.words = re.compile(rf" ?(?=[^ \n])(?:[^\w \n]|[_{RAISED}])*[^\W_{RAISED}]*(?:(?![{marks}])(?:[^\w \n]|[_{RAISED}])+[^\W_{RAISED}]*)*| |\n")
+        self.words = re.compile(rf" *+(?=[^ \n])(?:[^\w \n]|[_{RAISED}])*[^\W_{RAISED}]*(?:(?![{marks}])(?:[^\w \n]|[_{RAISED}])+[^\W_{RAISED}]*)*| +|\n")
         known = "".join(re.escape(p) for p in self.pieces if len(p) == 1)
         self.unknown = re.compile(f"[^{known}]")
 

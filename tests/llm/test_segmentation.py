@@ -28,8 +28,9 @@ def all_segmentations(pieces, word):
             for i, w in [pieces[word[:n]]] for rest, p in all_segmentations(pieces, word[n:])]
 
 
-def test_draws_follow_the_exact_distribution(sampler):
-    text, n = "hat.", 40_000
+@pytest.mark.parametrize("text", ["hat.", "  hat"])
+def test_draws_follow_the_exact_distribution(sampler, text):
+    n = 40_000
     exact = dict(all_segmentations(sampler.vocabulary.pieces, " " + text))
     total = sum(exact.values())
     drawn = Counter(tuple(x.tolist()) for x in sampler.sample([text] * n, [segmentation.row_seed(i, 0) for i in range(n)]))
@@ -39,6 +40,13 @@ def test_draws_follow_the_exact_distribution(sampler):
         assert abs(drawn[path] - n * p) < 5 * math.sqrt(n * p * (1 - p)) + 1
 
 
+def test_indentation_is_drawn_from_pieces_for_runs_of_spaces(sampler):
+    texts = ["if x:\n" + " " * 8 + "return  y  \n"] * 2000
+    drawn = sampler.sample(texts, [segmentation.row_seed(i, 0) for i in range(len(texts))])
+    assert {b" " * 7, b" " * 8} <= {sampler.vocabulary.texts[i] for ids in drawn for i in ids.tolist()}
+    assert {sampler.vocabulary.decode(ids.tolist()) for ids in drawn} == set(texts)
+
+
 def test_long_words_keep_exact_ratios(sampler):
     """Rescaling far into a long word must not change its last choices."""
     def last_choice(word):
