@@ -109,13 +109,14 @@ class LanguageModel:
 def best_spans(scores: np.ndarray, switch: float = SWITCH) -> list[tuple[int, int, int]]:
     """Viterbi over rows of language scores with a fixed cost for each switch.
 
-    If no stretch of words gains more than one switch costs by leaving the overall
-    best language, staying with it is optimal and the pass is not needed.
+    If no stretch of words gains more than half a switch costs by leaving the
+    overall best language, staying with it is optimal and the pass is not needed:
+    a path with one switch can gain on both sides of it.
     """
     n, k = scores.shape
     top = int(scores.sum(axis=0).argmax())
     sums = np.vstack([np.zeros(k), np.cumsum(scores - scores[:, [top]], axis=0)])
-    if (sums - np.minimum.accumulate(sums, axis=0)).max() <= switch:
+    if (sums - np.minimum.accumulate(sums, axis=0)).max() <= switch / 2:
         return [(0, n, top)]
     value = [0.0] * k
     came: list[list[int]] = []

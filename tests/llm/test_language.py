@@ -28,6 +28,11 @@ def test_viterbi_matches_all_paths():
         assert abs(value(found) - max(map(value, itertools.product(range(k), repeat=n)))) < 1e-9
 
 
+def test_two_halves_are_not_labelled_as_a_third_language():
+    scores = np.array([[0, -6, -2.9]] * 4 + [[-6, 0, -2.9]] * 4)
+    assert language.best_spans(scores, switch=12.0) == [(0, 4, 0), (4, 8, 1)]
+
+
 def rows():
     rng = random.Random(1)
     made = []
