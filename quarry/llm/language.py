@@ -34,7 +34,8 @@ SWITCH = 12.0
 LOUDEST = 6.0
 #: A language uses a script when at least this share of its words does.
 SCRIPT_SHARE = 0.02
-MEMO = 300_000
+#: Words remembered at most; most words are rare, so a larger memory gains little.
+MEMO = 50_000
 
 #: First code points of Unicode script ranges, in order.
 SCRIPTS = (
@@ -48,6 +49,14 @@ SCRIPTS = (
 _STARTS = [start for start, _ in SCRIPTS]
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters of a text, in lower case; signs such as ½ or ² are no letters."""
+    words = WORD.findall(text.lower())
+    if "".join(words).isalpha():
+        return words
+    return [w for w in ("".join(filter(str.isalpha, w)) for w in words) if w]
+
+
 def script(word: str) -> str:
     """The script of a word, by its first letter."""
     return SCRIPTS[bisect_right(_STARTS, ord(word[0])) - 1][1]
@@ -95,7 +104,7 @@ class LanguageModel:
 
     def rate(self, text: str | None) -> tuple[str, float, list[tuple[int, int, str]]]:
         """The language of most letters, its share of them, and all spans."""
-        words = WORD.findall((text or "").lower())
+        words = words_of(text or "")
         letters: Counter = Counter()
         spans = self.label(words)
         for a, b, language in spans:
@@ -146,7 +155,7 @@ def train(docs: DataFrame, key: str = "doc_id", lang: str = "lang", sample: int
     def count(languages: list, texts: list) -> Iterator[tuple]:
         grams, scripts = defaultdict(Counter), defaultdict(Counter)
         for language, text in zip(languages, texts, strict=True):
-            for w, n in Counter(WORD.findall(text.lower())).items():
+            for w, n in Counter(words_of(text)).items():
                 scripts[language][script(w)] += n
                 for t in trigrams(w):
                     grams[language][t] += n

@@ -10,13 +10,14 @@ sketch distance and then an exact check of the sets.
 Small sets are sketched whole. Of larger ones, the blocks cover a share of the
 shingles chosen by hash, the same for all sets of a band. A pair at the limit of
 similarity agrees in about 16 of its 40 blocks then, and misses all of them less
-than once in a billion pairs.
+than once in a billion pairs. Very small sets have too few shingles for that, so
+they also get a key for every part that a similar set may share with them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Container, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import xxhash
@@ -33,6 +34,8 @@ WORDS = 5
 #: Sets are linked when 100 * intersection >= SIMILAR * union.
 SIMILAR = 75
 BLOCKS = 40
+#: Sets of up to this size share a key of a common part with every similar set of up to this size.
+SMALL = 10
 #: Shingles of a middle-sized set of a band that its blocks cover, and its distance sketch.
 BLOCK_SHINGLES = 80
 SKETCH_SHINGLES = 1200
@@ -82,6 +85,19 @@ def bands_of(size: int) -> list[int]:
     return [own, own + 1] if 100 * size >= SIMILAR * 2 ** (own + 1) else [own]
 
 
+def part_keys(hashes: np.ndarray, band: int) -> np.ndarray:
+    """One key for each part of a small set that may be its intersection with a similar set.
+
+    The intersection is at least 75% of the union, and so of each set.
+    """
+    if len(hashes) > SMALL:
+        return np.zeros(0, dtype=np.int64)
+    mixed = _mixed(hashes, 3)
+    most = len(hashes) * (100 - SIMILAR) // 100
+    left_out = [np.bitwise_xor.reduce(some) if some else np.uint64(0) for k in range(most + 1) for some in combinations(mixed, k)]
+    return _mixed(np.array(left_out, dtype=np.uint64) ^ np.bitwise_xor.reduce(mixed) ^ np.uint64(band), 9).view(np.int64)
+
+
 def block_keys(hashes: np.ndarray, band: int) -> np.ndarray:
     """One key for each block that holds a shingle: the XOR of its shingles, with band and block."""
     some = _share(hashes, _rate(band, BLOCK_SHINGLES))
@@ -126,7 +142,7 @@ def signatures(docs: DataFrame) -> DataFrame:
         for i, text in zip(ids, texts, strict=True):
             found = shingles(text)
             a, b = (int(np.bitwise_xor.reduce(_mixed(found, s)).view(np.int64)) if len(found) else 0 for s in (7, 8))
-            yield i, len(found), a, b, [{"band": x, "keys": block_keys(found, x), "sketch": parity_sketch(found, x)}
+            yield i, len(found), a, b, [{"band": x, "keys": np.concatenate([block_keys(found, x), part_keys(found, x)]), "sketch": parity_sketch(found, x)}
                                         for x in (bands_of(len(found)) if len(found) else ())]
 
     return map_columns(docs.select("id", "text"), sign, f"id long, n long, digest_a long, digest_b long, bands {BANDS}")
@@ -241,20 +257,34 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFr
     return map_columns(pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "a_hashes", "b_hashes"), verify, "a long, b long")
 
 
+def of_each_copy(signed: DataFrame, grouped: DataFrame, digest: Sequence[str]) -> DataFrame:
+    """``signed`` with what ``grouped`` says of its set; ``grouped`` has the number of ``copies`` of each.
+
+    A set with more copies than half a task's share of the rows would fill a task
+    of its own. At most two sets for each task are that frequent, so those are
+    broadcast, and only the others are joined by a shuffle.
+    """
+    tasks = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = signed.count() / (2 * tasks)
+    frequent = F.broadcast(grouped.where(F.col("copies") > limit))
+    rest = signed.join(frequent.select(*digest), digest, "left_anti").join(grouped.where(F.col("copies") <= limit), digest, "left")
+    return signed.join(frequent, digest).unionByName(rest).drop("copies")
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``key``, set size ``n_shingles``, ``component_id`` and ``n_links`` of each document.
 
     Documents are linked when their sets of 5-word shingles have a Jaccard
     similarity of 0.75 or more; ``component_id`` is the smallest key that links
     lead to, and ``n_links`` counts the checked links of the document's set that
-    hold the group together. Equal sets stand as one while links are sought. Texts
+    hold the group together. ``key`` is a whole number. Equal sets stand as one while links are sought. Texts
     without words, and null texts, have no shingles and no links.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text_col).alias("text"))
     scratch = Scratch(docs.sparkSession)
     signed = scratch.save(signatures(texts))
     digest = ["n", "digest_a", "digest_b"]
-    classes = signed.where("n > 0").groupBy(*digest).agg(F.min("id").alias("first"))
+    classes = signed.where("n > 0").groupBy(*digest).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     banded = (signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
               .select("id", "n", F.explode("bands").alias("b")).select("id", "n", "b.*"))
     entries = banded.select("id", "band", F.explode("keys").alias("key"))
@@ -275,10 +305,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text_col: str =
             links = scratch.save(links.union(found))
             labels = components(links, scratch)
     counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("n_links"))
-    grouped = (classes.join(labels.withColumnRenamed("id", "first"), "first", "left").join(counts, "first", "left")
-               .select(*digest, F.coalesce("component", "first").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    grouped = scratch.save(
+        classes.join(labels.withColumnRenamed("id", "first"), "first", "left").join(counts, "first", "left")
+        .select(*digest, "copies", F.coalesce("component", "first").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    wordless = signed.where("n = 0").select("id", *digest, F.lit(None).cast("long").alias("component"), F.lit(0).cast("long").alias("n_links"))
     result = checkpointed(
-        signed.select("id", *digest).join(grouped, digest, "left")
+        of_each_copy(signed.where("n > 0").select("id", *digest), grouped, digest).unionByName(wordless)
         .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"),
                 F.coalesce("n_links", F.lit(0)).alias("n_links")))
     scratch.remove()

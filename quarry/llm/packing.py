@@ -147,6 +147,7 @@ def pack_texts(docs: DataFrame, key: str = "doc_id", text_col: str = "text", pro
             before = words.encode([p or "" for p in prompts[0]]) if prompts else [b""] * len(keys)
             for k, p, ids in zip(keys, before, words.encode([t or "" for t in texts]), strict=True):
                 yield from packer.add(Example(k, p + ids + end, len(p) // 4))
+        words.forget()
         yield from packer.pack()
 
     columns = [key, text_col] + ([prompt_col] if prompt_col else [])
@@ -157,7 +158,7 @@ _tokenizers: dict[str, WordTokenizer] = {}
 
 
 def shared_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for each Python worker, which keeps the words it has learned."""
+    """One tokenizer for each Python worker."""
     if path not in _tokenizers:
         _tokenizers[path] = WordTokenizer(path)
     return _tokenizers[path]

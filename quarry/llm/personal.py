@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_columns
-from quarry.llm.spans import SPAN, count_kind, overlaps, spans_text
+from quarry.llm.spans import SPAN, count_kind, covered, spans_text, uncovered
 from quarry.session import bounded_broadcast, checkpointed
 from quarry.sources.tables import load
 
@@ -36,8 +36,8 @@ ROUNDS = 3
 #: Least score of an instance to count as an identifier, and evidence a pattern needs before it is trusted.
 ACCEPT = 0.9
 DOUBT = 1.0
-#: An identifier has at least this many digits.
-LEAST_DIGITS = 6
+#: Identifiers with fewer digits than this need a higher score, up to 1 for those with none.
+SURE_DIGITS = 6
 CONTEXT_CHARS = 64
 
 
@@ -91,6 +91,7 @@ def context_patterns(text: str, start: int, end: int) -> list[str]:
 def instances(text: str) -> Iterator[tuple[str, int, int, str, list[str]]]:
     """Base spans, then all other strings with a digit (kind ``number``), with their contexts."""
     base = base_spans(text)
+    cover = covered(base)
     for kind, a, b in base:
         yield kind, a, b, text[a:b], context_patterns(text, a, b)
     done = 0
@@ -99,7 +100,7 @@ def instances(text: str) -> Iterator[tuple[str, int, int, str, list[str]]]:
         while a > done and text[a - 1] in NUMBERED_CHARS:
             a -= 1
         done = b
-        if not overlaps(a, b, base):
+        if list(uncovered(a, b, cover)) == [(a, b)]:
             yield "number", a, b, text[a:b], context_patterns(text, a, b)
 
 
@@ -121,17 +122,18 @@ def learned_identifiers(found: DataFrame, key: str, rounds: int = ROUNDS, accept
 
     Scores start at 1 for seeds and 0 for the rest. Each round scores a pattern as
     ``sum(instance scores) / (instances + DOUBT)`` over distinct instances, and
-    then each unknown instance as its best pattern. Both are grouped sums that
-    Spark adds up before the shuffle, and only edges of unknown instances meet
-    pattern scores in a join.
+    then each unknown instance as its best pattern. Short numbers occur everywhere,
+    so the fewer digits a string has, the better its pattern must be. Both scores are
+    grouped sums that Spark adds up before the shuffle, and only edges of unknown
+    instances meet pattern scores in a join.
     """
     one = found.select(key, F.explode("found").alias("f")).select(key, "f.*")
     digits = F.length(F.regexp_replace("instance", "[^0-9]+", ""))
-    shaped = (F.col("kind") == "number") & (digits >= LEAST_DIGITS)
+    needed = 1 - (1 - accept) * F.least(digits, F.lit(SURE_DIGITS)) / SURE_DIGITS
     edges = checkpointed(
-        one.select("instance", (F.col("kind") != "number").alias("seed"), shaped.alias("shaped"), F.explode("patterns").alias("pattern"))
-        .groupBy("pattern", "instance").agg(F.max("seed").alias("seed"), F.max("shaped").alias("shaped")))
-    unknown = edges.where("shaped and not seed").select("pattern", "instance")
+        one.select("instance", (F.col("kind") != "number").alias("seed"), F.explode("patterns").alias("pattern"))
+        .groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
+    unknown = edges.where("not seed").select("pattern", "instance")
     scores = None
     for _ in range(rounds):
         scored = edges.withColumn("score", F.col("seed").cast("double"))
@@ -141,7 +143,7 @@ def learned_identifiers(found: DataFrame, key: str, rounds: int = ROUNDS, accept
         scores = checkpointed(unknown.join(patterns, "pattern").groupBy("instance").agg(F.max("worth").alias("believed")))
     if scores is None:
         return found.select(key, F.array().cast(f"array<{SPAN}>").alias("extra")).limit(0)
-    return (one.where(shaped).join(scores.where(F.col("believed") >= accept), "instance", "left_semi")
+    return (one.where("kind = 'number'").join(scores.where(F.col("believed") >= needed), "instance", "left_semi")
             .groupBy(key).agg(F.collect_list(F.struct(F.lit("identifier").alias("kind"), "start", "end")).alias("extra")))
 
 
@@ -158,7 +160,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text_col: str = "te
 
 
 def redacted(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with all personal data in ``text_col`` replaced by its kind, as in ``<EMAIL>``.
+    """``docs`` (unique ``key``) with all personal data in ``text_col`` replaced by its kind, as in ``<EMAIL>``.
 
     Overlapping spans become one replacement, named for the first. The texts are
     read a second time, joined to the few learned spans; texts without personal
@@ -177,7 +179,8 @@ def redacted(docs: DataFrame, key: str = "doc_id", text_col: str = "text") -> Da
         return "".join(parts) + text[done:]
 
     rest = [c for c in docs.columns if c != text_col]
-    texts = docs.join(bounded_broadcast(extra.withColumnRenamed("extra", "_extra"), 100_000), key, "left").select(*rest, text_col, "_extra")
+    learned = "_".join(["extra", *docs.columns])  # a name that docs does not have
+    texts = docs.join(bounded_broadcast(extra.withColumnRenamed("extra", learned), 100_000), key, "left").select(*rest, text_col, learned)
 
     def run(*columns: list) -> Iterator[tuple]:
         for *others, text, more in zip(*columns, strict=True):

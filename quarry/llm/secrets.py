@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import map_columns
-from quarry.llm.spans import SPAN, count_kind, spans_text, uncovered
+from quarry.llm.spans import SPAN, count_kind, covered, spans_text, uncovered
 from quarry.sources.tables import load
 
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -104,11 +104,11 @@ def entropy_spans(text: str, known: Sequence[tuple[str, int, int]]) -> list[tupl
     run beside a known span is searched as well. A word before the run names only
     the value that begins it.
     """
-    found = []
+    found, cover = [], covered(known)
     for m in CANDIDATE.finditer(text):
         if any(a.fullmatch(m[0]) for a in ALLOW_WHOLE):
             continue
-        for start, end in uncovered(*m.span(), known):
+        for start, end in uncovered(*m.span(), cover):
             part = text[start:end]
             if end - start < WINDOW or any(a.fullmatch(part.strip(JOINTS)) for a in ALLOW_WHOLE if part != m[0]):
                 continue

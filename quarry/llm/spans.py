@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column
@@ -22,15 +23,24 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def overlaps(start: int, end: int, spans: Sequence[tuple[str, int, int]]) -> bool:
-    return any(start < b and a < end for _, a, b in spans)
+def covered(spans: Sequence[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """The stretches that ``spans`` cover, in order and apart from each other."""
+    joined: list[tuple[int, int]] = []
+    for a, b in sorted((a, b) for _, a, b in spans):
+        if joined and a <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(b, joined[-1][1])
+        else:
+            joined.append((a, b))
+    return joined
 
 
-def uncovered(start: int, end: int, spans: Sequence[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    """The parts of ``start`` to ``end`` that none of ``spans`` covers, in order."""
-    for a, b in sorted((a, b) for _, a, b in spans if start < b and a < end):
+def uncovered(start: int, end: int, cover: Sequence[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of ``start`` to ``end`` outside ``cover``, in order. Only stretches that touch it are looked at."""
+    i = bisect_right(cover, start, key=lambda c: c[1])
+    while i < len(cover) and cover[i][0] < end:
+        a, b = cover[i]
         if start < a:
             yield start, a
-        start = max(start, b)
+        start, i = max(start, b), i + 1
     if start < end:
         yield start, end

@@ -17,7 +17,8 @@ NUMBERS = "0-9²³¹¼½¾"
 LATIN_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^\\s{LETTERS}{NUMBERS}]+")
 #: The capital dotted I lowers to two characters, so it is left out here.
 NOT_LATIN = re.compile("[^\x21-\x7e\xa1-įı-ſ]|<\\|")
-MEMO = 500_000
+#: Words remembered at most before starting afresh. Most words are rare, so a larger memory gains little.
+MEMO = 50_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -58,6 +59,11 @@ class WordTokenizer:
         known = self.pieces.get
         return b"".join([known(p) or self._piece(p) for p in LATIN_PIECES.findall(word.lower())])
 
+    def forget(self) -> None:
+        """Free the remembered words, as between two tasks of a worker that lives on."""
+        self.words.clear()
+        self.pieces.clear()
+
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         for memo in (self.words, self.pieces):
             if len(memo) > MEMO:

@@ -37,7 +37,8 @@ DRIFT = 1.0
 #: A repeated word counts again after this many words; passing them costs more than one word brings.
 REPEAT = 30
 LEAST_DOCS = 2
-MEMO = 300_000
+#: Words remembered at most; most words are rare, so a larger memory gains little.
+MEMO = 50_000
 
 
 def features(words: Iterable[str]) -> set[str]:
@@ -109,26 +110,27 @@ def maximal_segments(positive: Sequence[tuple[int, float]]) -> list[tuple[int, i
 
     ``positive`` holds (place, log-odds) in order; each place costs ``DRIFT``, and
     so do all places between. A new segment joins the nearest earlier one that
-    starts from a lower running total, if it also ends on a higher one. Each merge
-    removes a segment, so time is linear.
+    starts from a lower running total, if it also ends on a higher one. Each
+    segment remembers that earlier one, so the search passes over those between,
+    and time is linear.
     """
-    open_segments: list[tuple[int, int, float, float]] = []  # first, end, total before, total after
+    open_segments: list[tuple[int, int, float, float, int]] = []  # first, end, total before, total after, the earlier one's place
     gained = 0.0
     for place, odds in positive:
         before = gained - DRIFT * place
         gained += odds
         first, end, after = place, place + 1, gained - DRIFT * (place + 1)
-        rest = len(open_segments)
+        earlier = len(open_segments) - 1
         while True:
-            while rest and open_segments[rest - 1][2] >= before:
-                rest -= 1
-            if not rest or open_segments[rest - 1][3] >= after:
+            while earlier >= 0 and open_segments[earlier][2] >= before:
+                earlier = open_segments[earlier][4]
+            if earlier < 0 or open_segments[earlier][3] >= after:
                 break
-            first, _, before, _ = open_segments[rest - 1]
-            rest -= 1
-            del open_segments[rest:]
-        open_segments.append((first, end, before, after))
-    return [(a, b, after - before) for a, b, before, after in open_segments]
+            first, _, before, _, next_earlier = open_segments[earlier]
+            del open_segments[earlier:]
+            earlier = next_earlier
+        open_segments.append((first, end, before, after, earlier))
+    return [(a, b, after - before) for a, b, before, after, _ in open_segments]
 
 
 def log_odds(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> dict[str, float]:

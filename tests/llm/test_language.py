@@ -41,7 +41,7 @@ def rows():
         words = SENTENCES[lang].split()
         made.append((i, " ".join(rng.choice(words) for _ in range(30)), lang if i % 5 else None, "x"))
     mixed = SENTENCES["en"] + " " + SENTENCES["de"] + " " + SENTENCES["de"]
-    return made + [(300, mixed, "en", None), (301, None, "de", None), (302, " 12 !! ", None, None), (303, "日本語", None, None), (304, "the " * 60_000, None, None)]
+    return made + [(300, mixed, "en", None), (301, None, "de", None), (302, " 12 !! ", None, None), (303, "日本語", None, None), (305, "½ ² ①", None, None), (304, "the " * 60_000, None, None)]
 
 
 def test_document_languages(spark, tmp_path):
@@ -50,7 +50,7 @@ def test_document_languages(spark, tmp_path):
     assert len(out) == len(table)
     assert all(out[i].lang_pred == list(SENTENCES)[i % 3] for i in range(240))
     assert out[300].lang_pred == "de" and [s.lang for s in out[300].spans] == ["en", "de"] and 0.5 < out[300].score < 0.8
-    assert [(out[i].lang_pred, out[i].score) for i in (301, 302)] == [("und", 0.0)] * 2
+    assert [(out[i].lang_pred, out[i].score) for i in (301, 302, 305)] == [("und", 0.0)] * 3
     assert out[303].lang_pred in SENTENCES and out[304].lang_pred == "en"
 
 

@@ -74,6 +74,19 @@ def test_sketch_distance_bounds_the_difference():
         assert distance <= len(np.setxor1d(a, b))
 
 
+def test_small_similar_sets_always_share_a_key():
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 2 ** 63, 4000, dtype=np.uint64)
+    block = pool[near_duplicates._mixed(pool, 2) % np.uint64(near_duplicates.BLOCKS) == 5]  # these all fall into one block
+    for a, b, both in [(3, 4, 3), (4, 4, 4), (4, 5, 4), (6, 8, 6), (7, 7, 6), (8, 8, 7), (8, 10, 8), (10, 10, 9)]:
+        some = rng.permutation(block)[:a + b - both]
+        left, right = np.sort(some[:a]), np.sort(some[a - both:])
+        assert len(right) == b and 100 * both >= 75 * len(some)
+        shared = [np.intersect1d(near_duplicates.part_keys(left, x), near_duplicates.part_keys(right, x))
+                  for x in set(near_duplicates.bands_of(a)) & set(near_duplicates.bands_of(b))]
+        assert any(len(x) for x in shared)
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 40)] + [(9, 3)]
     out = {r.id: r.component for r in components(spark.createDataFrame(chain, "a long, b long"), Scratch(spark)).collect()}

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 from quarry.llm import secrets
@@ -56,6 +57,13 @@ def test_allow_list_and_words():
     assert extra("Donaudampfschifffahrtsgesellschaft some/path/to-a/long_name/of-things 1234567890123456789012") == []
 
 
+def test_crowded_texts_take_linear_time():
+    text = f"{'0a' * 12} {RANDOM} " * 20_000
+    start = time.perf_counter()
+    assert len(secrets.entropy_spans(text, secrets.base_spans(text))) == 20_000
+    assert time.perf_counter() - start < 20
+
+
 def test_secrets_joined_to_known_formats():
     def extra(text):
         return [text[a:b] for _, a, b in secrets.entropy_spans(text, secrets.base_spans(text))]

@@ -1,6 +1,7 @@
 """Toxic segments and held-out accuracy on invented words."""
 
 import random
+import time
 
 from quarry.llm import toxicity
 from tests.conftest import write_tables
@@ -30,6 +31,18 @@ def test_segments_match_the_definition():
         assert [(a, b, round(s, 6)) for a, b, s in found] == expected
 
 
+def test_long_texts_take_linear_time():
+    """Lone, growing and merging segments, in far more places than a quadratic scan could manage."""
+    def seconds(n, odds):
+        places = [(3 * i, odds(i)) for i in range(n)]
+        start = time.perf_counter()
+        toxicity.maximal_segments(places)
+        return time.perf_counter() - start
+
+    for odds in (lambda i: 2.0, lambda i: 3.5, lambda i: 2.0 + 4 * (i % 100 == 0), lambda i: 3.0 + (i % 2) / 100):
+        assert seconds(300_000, odds) < 5
+
+
 def test_a_passage_counts_though_its_words_stood_alone_before():
     bad = ["vrokzug", "zwakkel", "kwybber", "xulfing"]  # invented insults
     model = toxicity.ToxicityModel(dict.fromkeys(bad, 3.0))
