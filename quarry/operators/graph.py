@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.operators.pairs import self_pairs, shuffle_partitions
-from quarry.session import checkpointed
+from quarry.session import checkpoint_root, checkpointed, remove_folder
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_iter: int = 50,
@@ -82,6 +82,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
     return ranks
 
 
+def steps_from(edges: DataFrame, nodes: DataFrame, start: str) -> DataFrame:
+    """(node, steps): the fewest ``edges`` (a, b), taken both ways, that lead to each of ``nodes`` from ``start``.
+
+    ``steps`` is null for nodes that no chain reaches. The search goes outwards ring by
+    ring. Neighbours of a ring lie in it, in the one before or in the next, so
+    only those two are compared, not all nodes found so far. Each ring is
+    written to a folder of its own in the checkpoint folder, which cuts the lineage; one round reads all
+    links once.
+    """
+    spark = edges.sparkSession
+    both = checkpointed(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct())
+    rings = f"{checkpoint_root(spark)}/rings-{uuid.uuid4().hex}"
+    try:
+        ring, before, steps = nodes.where(F.col("node") == start).select("node").distinct(), None, 0
+        while True:
+            path = f"{rings}/steps={steps}"
+            ring.write.parquet(path)
+            ring = spark.read.schema("node string").parquet(path)
+            if ring.isEmpty():
+                break
+            outwards = both.join(ring.withColumnRenamed("node", "a"), "a", "left_semi").select(F.col("b").alias("node")).distinct()
+            reached = outwards.join(ring, "node", "left_anti")
+            before, ring, steps = ring, reached.join(before, "node", "left_anti") if before else reached, steps + 1
+        found = spark.read.schema("node string, steps int").parquet(rings)
+        return checkpointed(nodes.select("node").distinct().join(found, "node", "left").select("node", "steps"))
+    finally:
+        remove_folder(spark, rings)
+
+
 def friend_pairs(edges: DataFrame, salts: int | None = None) -> DataFrame:
     """Mutual-friend counts from distinct ``(person, friend)`` list entries.
 

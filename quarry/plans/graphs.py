@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph
 from quarry.operators.ranking import top_n
-from quarry.sources.records import adjacency_edges, friend_edges
+from quarry.sources.records import adjacency_edges, friend_edges, friends_and_people
 from quarry.sources.tables import load
 
 
@@ -38,3 +38,12 @@ def recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's friend suggestions ranked by mutual-friend count."""
     mutual = graph.friend_pairs(friend_edges(load(spark, data_dir, "friend_lists")))
     return graph.friend_suggestions(mutual).select("person", "candidate", "mutual", "rnk")
+
+
+def degrees_of_separation(spark: SparkSession, data_dir: str, person: str = "vip00") -> DataFrame:
+    """The fewest friendships that lead from ``person`` to everyone in the friend lists.
+
+    Two people are friends when either lists the other. People out of reach have no steps.
+    """
+    friends, people = friends_and_people(load(spark, data_dir, "friend_lists"))
+    return graph.steps_from(friends, people, person).select(F.col("node").alias("person"), "steps")

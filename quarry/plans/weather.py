@@ -154,13 +154,31 @@ def readings_by_year_folders(spark: SparkSession, data_dir: str) -> DataFrame:
             .parquet(out).select("reading_id", "station_id", "yr", "reading"))
 
 
+def weather_by_station_partitions(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Write the distinct valid readings as a table bucketed by station id.
+
+    A later join or aggregate on the station reads the buckets where they are. The
+    rows are dealt by station before the write, and the ``rebalance`` hint lets
+    adaptive execution spread a very busy station over several files of its bucket. A
+    rerun replaces the table, which is ``readings_by_station_`` and the job's folder name.
+    """
+    out = job_output(spark, "weather_by_station_partitions", data_dir)
+    name = "readings_by_station_" + out.rsplit("/", 1)[-1]
+    r = distinct_readings(load(spark, data_dir, "weather_log")).select("reading_id", "station_id", "obs_time", "reading")
+    (r.hint("rebalance", "station_id").write.mode("overwrite").option("path", out)
+     .bucketBy(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), "station_id").saveAsTable(name))
+    return spark.table(name)
+
+
 # -------------------------------------------------------------------- stations
 
 def current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the station history into one current row per id and upsert it into
-    the stored current-stations table (a newer row replaces the stored one)."""
+    the stored current-stations table (a newer row replaces the stored one).
+    Returns the rows of the ids in the history; others stay in the stored table."""
     fresh = current_station_rows(load(spark, data_dir, "stations"))
-    return upsert_current(spark, fresh, job_output(spark, "current_stations", data_dir))
+    stored = upsert_current(spark, fresh, job_output(spark, "current_stations", data_dir))
+    return stored.join(fresh.select("station_id"), "station_id", "left_semi")
 
 
 def upsert_current(spark: SparkSession, fresh: DataFrame, table: str) -> DataFrame:

@@ -180,6 +180,16 @@ def adjacency_edges(df: DataFrame, sep: str = "\t") -> DataFrame:
     )
 
 
+def friends_and_people(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Friendships (a, b) of space-separated friend lists, and every ``node`` named on any line.
+
+    People who list only themselves, or nobody, are among the nodes.
+    """
+    names = df.select(split_runs("line", "[ ]").alias("_p"))
+    pairs = names.where(F.size("_p") >= 2).select(F.col("_p")[0].alias("a"), F.explode(F.slice("_p", 2, F.size("_p"))).alias("b"))
+    return pairs, names.select(F.explode("_p").alias("node")).distinct()
+
+
 def friend_edges(df: DataFrame) -> DataFrame:
     """Distinct (person, friend) pairs from space-separated friend lists.
 
@@ -241,5 +251,5 @@ def delimited_records(df: DataFrame, fields: list[tuple[str, str, str | None]],
 __all__ = [
     "DECIMAL_RE", "INTEGER_RE", "weather_fields", "weather_readings", "video_fields",
     "valid_videos", "traffic_fields", "action_fields", "weighted_actions",
-    "adjacency_edges", "friend_edges", "delimited_records", "VIDEO_METRICS",
+    "adjacency_edges", "friend_edges", "friends_and_people", "delimited_records", "VIDEO_METRICS",
 ]

@@ -42,12 +42,39 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def single_file_state(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Size and modification time of a table stored as one file; empty for a folder."""
+def stored_files(spark: SparkSession, path: str) -> set[str]:
+    """Name, size and modification time of every file of a table, as a file stream sees them."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
-    return "" if status.isDirectory() else f":{status.getLen()}:{status.getModificationTime()}"
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = set()
+    while files.hasNext():
+        f = files.next()
+        if not f.getPath().getName().startswith(("_", ".")):
+            found.add(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return found
+
+
+def table_state(spark: SparkSession, data_dir: str, name: str, log: str) -> str:
+    """A text that changes when table ``name`` is written anew, but not when files are added to it.
+
+    For a table stored as one file this is its size and time. For a folder, ``log`` keeps the
+    files seen so far: once one of them has gone, the table is another, and
+    numbering goes on with the next generation.
+    """
+    path = table_path(data_dir, name)
+    files = stored_files(spark, path)
+    if not is_directory(spark, path):
+        return ":" + min(files).rsplit("/", 1)[-1]
+    schema = "generation int, file string"
+    seen = spark.read.schema(schema).parquet(log).collect() if is_directory(spark, log) else []
+    generation = max((r.generation for r in seen), default=0)
+    known = {r.file for r in seen if r.generation == generation}
+    if not known <= files:
+        generation, known = generation + 1, set()
+    if files - known:
+        spark.createDataFrame([(generation, f) for f in sorted(files - known)], schema).coalesce(1).write.mode("append").parquet(log)
+    return f":{generation}" if generation else ""
 
 
 def stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import defaultdict
 from quarry.operators.graph import friend_pairs, friend_suggestions, pagerank
 from quarry.plans import graphs
 from quarry.sources.records import friend_edges
-from tests.conftest import rows, sort_rows
+from tests.conftest import rows, sort_rows, write_tables
 
 
 def _brute_pagerank(links, nodes, rounds=None, tol=0.001, max_iter=50, d=0.85):
@@ -95,3 +95,27 @@ def test_mutual_friends_brute_force(spark, odd_dir):
         items.sort()
         assert [k for k, _, _ in items] == list(range(1, len(items) + 1))
         assert [(m, c) for _, m, c in items] == sorted((m, c) for _, m, c in items)
+
+
+def plain_steps(lines, start):
+    """Breadth-first search over dictionaries."""
+    friends = {}
+    for line in lines:
+        names = [n for n in line.split(" ") if n]
+        for n in names:
+            friends.setdefault(n, set())
+        for n in names[1:]:
+            friends[names[0]].add(n)
+            friends[n].add(names[0])
+    steps, ring = {start: 0} if start in friends else {}, [start] if start in friends else []
+    while ring:
+        ring = [f for n in ring for f in friends[n] if f not in steps and not steps.update({f: steps[n] + 1})]
+    return sort_rows((n, steps.get(n)) for n in friends)
+
+
+def test_degrees_of_separation(spark, tmp_path):
+    chain = [f"c{i}  c{i + 1}" for i in range(25)] + ["vip00 c0 c0 vip00", "hub " + " ".join(f"h{i}" for i in range(40)), "c3 hub"]
+    apart = ["x y z", "y x ", "", "   ", "alone", "self self"]
+    for lines, start in ((chain + apart, "vip00"), (chain, "nobody"), ([], "vip00"), (["a b", "vip00"], "vip00")):
+        d = write_tables(spark, str(tmp_path), friend_lists=([("/f", l) for l in lines], "path string, line string"))
+        assert rows(graphs.degrees_of_separation(spark, d, start)) == plain_steps(lines, start)

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -128,6 +129,47 @@ def test_rewritten_table_is_read_again(spark, tmp_path, fresh_output):
         assert streams.stream_blacklist_filter(spark, d).count() == n
 
 
+def test_overwritten_table_folder_is_read_afresh_and_grown_one_resumed(spark, tmp_path, fresh_output):
+    schema = "topic string, partition_id int, msg_offset long, msg_time timestamp_ntz, msg_key binary, msg_value binary"
+    t = dt.datetime(2024, 2, 1)
+    table = str(tmp_path / "topic_messages.parquet")
+    for n, mode, expected in ((2, "overwrite", 2), (5, "overwrite", 5), (3, "append", 8), (0, "append", 8), (1, "overwrite", 1)):
+        data = [("access", 0, i, t, None, f"{i},ann,/,200".encode()) for i in range(n)]
+        if n:
+            spark.createDataFrame(data, schema).write.mode(mode).parquet(table)
+        assert streams.stream_blacklist_filter(spark, str(tmp_path)).count() == expected
+
+
+def plain_visits(messages):
+    """Visits by sorting each user's times."""
+    found = []
+    for user in {u for u, _ in messages}:
+        for t in sorted(t for u, t in messages if u == user):
+            if found and found[-1][0] == user and t - found[-1][2] <= dt.timedelta(minutes=30):
+                found[-1][2:] = [t, found[-1][3] + 1]
+            else:
+                found.append([user, t, t, 1])
+    return sorted(map(tuple, found))
+
+
+def test_late_messages_join_visits_across_restarts(spark, tmp_path, fresh_output):
+    schema = "topic string, partition_id int, msg_offset long, msg_time timestamp_ntz, msg_key binary, msg_value binary"
+    rng, t0 = random.Random(1), dt.datetime(2024, 3, 31, 0, 0)
+    minute = lambda m: t0 + dt.timedelta(minutes=m)
+    batches = [[("ann", minute(0)), ("ann", minute(31)), ("ann", minute(61)), ("ann", minute(120)), ("bob", minute(5))],
+               [("ann", minute(90)), ("ann", minute(15)), ("bob", minute(35)), ("bob", minute(-60 * 24 * 400))],  # late, closing gaps
+               [(rng.choice(["ann", "bob", "cy", ""]), minute(rng.randrange(200_000) / 60)) for _ in range(1500)]]
+    sent = []
+    for n, batch in enumerate(batches):
+        data = [("access", 0, i, t, None, f"{i},{u},/,200".encode()) for i, (u, t) in enumerate(batch)]
+        data += [("access", 1, n, t0, None, None), ("access", 2, n, t0, None, b"a;b"), ("words", 0, n, t0, None, b"1,ann,2")]
+        spark.createDataFrame(data, schema).write.mode("append").parquet(str(tmp_path / "topic_messages.parquet"))
+        sent += batch
+        out = streams.stream_access_sessions(spark, str(tmp_path))
+        assert rows(out) == plain_visits(sent)
+    assert rows(streams.stream_access_sessions(spark, str(tmp_path))) == plain_visits(sent)
+
+
 def test_delete_statement_is_written_in_the_database_dialect(spark):
     deletes = {db: JdbcBatchSink(f"jdbc:{db}://host/db", "counts").statements(spark)[1] for db in ("mysql", "postgresql")}
     assert deletes == {"mysql": "DELETE FROM counts WHERE `batch_id` = ?", "postgresql": 'DELETE FROM counts WHERE "batch_id" = ?'}

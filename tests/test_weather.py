@@ -204,3 +204,33 @@ def test_station_name_history(spark, tmp_path):
                                       ("s", "b", t[4]), ("s", None, t[4]), ("u", None, t[5]), ("u", None, t[5])])
     assert rows(weather.station_name_history(spark, d)) == sort_rows([
         ("s", "a", t[0], t[2]), ("s", "b", t[2], t[3]), ("s", None, t[3], t[4]), ("s", "b", t[4], None), ("u", None, t[5], None)])
+
+
+def test_bucketed_readings_stay_in_place_when_joined(spark, tmp_path, fresh_output):
+    day = dt.datetime(2020, 1, 1)
+    lines = [(i, f"s{i % 7}" if i % 5 else "hot", "fixed", f"20200102{i}", day) for i in range(200)] + [(3, "s3", "fixed", "202001023", day)]
+    lines += [(300, None, "fixed", "202001025", day), (301, "s1", "fixed", "bad", day)]
+    d = _tables(spark, tmp_path, lines, [])
+    expected = sort_rows([(i, f"s{i % 7}" if i % 5 else "hot", dt.datetime(2020, 1, 2), i) for i in range(200)] + [(300, None, dt.datetime(2020, 1, 2), 5)])
+    for _ in range(2):  # the second run replaces the table
+        table = weather.weather_by_station_partitions(spark, d, buckets=5)
+        assert rows(table) == expected
+    bucket = F.pmod(F.hash("station_id"), F.lit(5))
+    in_name = F.regexp_extract(F.input_file_name(), r"_(\d{5})\.c", 1).cast("int")
+    assert table.select(bucket.alias("b"), in_name.alias("f")).where("b <> f").count() == 0
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        names = spark.createDataFrame([("hot", "H"), ("s1", "S")], "station_id string, name string")
+        joined = table.join(names, "station_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan  # only the names move
+        assert joined.count() == sum(r[1] in ("hot", "s1") for r in expected)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_current_stations_are_those_of_the_history(spark, tmp_path, fresh_output):
+    at = dt.datetime(2020, 1, 1)
+    weather.current_stations(spark, _tables(spark, tmp_path, [], [("a", "A", at), ("b", "B", at)]))
+    assert rows(weather.current_stations(spark, _tables(spark, tmp_path, [], [("a", "A2", at + dt.timedelta(1))]))) == [("a", "A2", at + dt.timedelta(1))]
