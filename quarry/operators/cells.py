@@ -53,6 +53,22 @@ def put_cells(cells: DataFrame, new_cells: DataFrame, max_versions: int = 1) ->
     return uniq.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_versions).select(*CELL_COLUMNS)
 
 
+def changed_cells(cells: DataFrame, new_cells: DataFrame) -> DataFrame:
+    """What ``put_cells`` of ``new_cells`` changes: cells that are new or get another current value.
+
+    ``CELL``, ``old_value`` (null for a new cell), ``new_value`` and its ``version``. Both sides
+    are compared in the one aggregation that also merges them.
+    """
+    tagged = (cells.select(*CELL_COLUMNS, F.lit(0).alias("_new"))
+              .unionByName(new_cells.select(*CELL_COLUMNS, F.lit(1).alias("_new"))))
+    merged = tagged.groupBy(*CELL).agg(
+        F.max(F.when(F.col("_new") == 0, F.struct("version", "cell_value"))).alias("_before"),
+        F.max(F.struct("version", "_new", "cell_value")).alias("_after"))
+    return (merged.where(F.col("_before").isNull() | (F.col("_before.cell_value") != F.col("_after.cell_value")))
+            .select(*CELL, F.col("_before.cell_value").alias("old_value"), F.col("_after.cell_value").alias("new_value"),
+                    F.col("_after.version").alias("version")))
+
+
 def get_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
     """Current cells of the row keys in ``keys(row_key)``; the semi-join runs
     before the aggregation so only the requested rows are aggregated."""

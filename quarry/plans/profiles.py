@@ -28,6 +28,12 @@ def _cells(spark, data_dir):
     return load(spark, data_dir, "profile_cells").select(*C.CELL_COLUMNS)
 
 
+def profile_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the update batch really changes, cell by cell with old and new value, for systems that follow the table."""
+    new = C.rows_to_cells(load(spark, data_dir, "profile_updates"), "row_key", PROFILE_LAYOUT, "version")
+    return C.changed_cells(_cells(spark, data_dir), new)
+
+
 def put_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the update batch into the profile table (newest version per cell)
     and write the merged table, replacing the old one."""

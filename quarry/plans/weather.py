@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import latest_per_key
+from quarry.operators.percentiles import exact_percentiles
 from quarry.operators.ranking import top_n_per_group, with_global_position
-from quarry.session import job_output
+from quarry.session import checkpointed, job_output
 from quarry.sources.records import weather_fields, weather_readings
 from quarry.sources.sinks import write_routed
 from quarry.sources.tables import load
@@ -274,7 +275,7 @@ def semi_reduced_station_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bloom_station_join(spark: SparkSession, data_dir: str, bits: int = 10_000, hashes: int = 6) -> DataFrame:
-    """The many-to-many join with a Bloom-filter prefilter of station ids."""
+    """The many-to-many join with a Bloom-filter prefilter of station ids, of ``bits`` bits or more."""
     from quarry.operators.joins import bloom_join
 
     return bloom_join(_weather_rows(spark, data_dir), _station_side(spark, data_dir), "station_id", bits, hashes) \
@@ -291,6 +292,29 @@ def station_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cogroup(st, wl, "station_id", "name", "reading_id", "names", "reading_ids")
 
 
+def station_warming_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each station has been warming, in degrees for each 3652.5 days, with the seasons taken out.
+
+    A least-squares fit of one level for each calendar month and a common slope. Each month's
+    spread around its own mean adds up to the slope, so one grouped pass is enough; Spark's variance
+    and covariance are taken around running means, which keeps them exact for dates far from
+    zero. ``trend`` is null if no month has readings at two times, and its standard error
+    ``trend_error`` also if there are too few readings to tell.
+    """
+    r = distinct_readings(load(spark, data_dir, "weather_log")).where("station_id is not null")
+    seconds = F.hour("obs_time") * 3600 + F.minute("obs_time") * 60 + F.second("obs_time")
+    t = (F.unix_date("obs_date") + seconds / 86_400) / 3652.5
+    months = r.select("station_id", F.month("obs_time").alias("mon"), t.alias("t"), F.col("reading").cast("double").alias("y")).groupBy("station_id", "mon").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("t") < F.max("t")).alias("moves"), F.var_pop("t").alias("tt"), F.var_pop("y").alias("yy"), F.covar_pop("t", "y").alias("ty"))
+    spread = lambda c: F.sum(F.col("n") * F.col(c)).alias(c)
+    sums = months.groupBy("station_id").agg(F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("levels"), F.bool_or("moves").alias("moves"),
+                                            spread("tt"), spread("yy"), spread("ty"))
+    free = F.col("n_readings") - F.col("levels") - 1
+    unexplained = F.greatest(F.lit(0.0), F.col("yy") - F.col("ty") * F.col("ty") / F.col("tt"))
+    return sums.select("station_id", "n_readings", F.when(F.col("moves"), F.col("ty") / F.col("tt")).alias("trend"),
+                       F.when(F.col("moves") & (free > 0), F.sqrt(unexplained / free / F.col("tt"))).alias("trend_error"))
+
+
 # ------------------------------------------------------------ partition layout
 
 def coalesce_partitions(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
@@ -316,17 +340,31 @@ def late_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fixed-feed line gives only a date, so its delay runs from the end of that
     day. Delays are whole seconds; median and 90th percentile are delays that occur.
+    The few late readings are materialised, as their percentiles are found in two steps.
     """
     taken = F.when(F.col("feed") == "fixed", F.col("obs_time") + F.expr("INTERVAL '1' DAY")).otherwise(F.col("obs_time"))
     delayed = (distinct_readings(load(spark, data_dir, "weather_log"))
                .select("station_id", (F.col("received_at") - taken).alias("delay")).where("delay > INTERVAL '24' HOUR"))
     seconds = F.expr("extract(DAY FROM delay) * 86400L + extract(HOUR FROM delay) * 3600 "
                      "+ extract(MINUTE FROM delay) * 60 + CAST(floor(extract(SECOND FROM delay)) AS BIGINT)")
-    return delayed.select("station_id", seconds.alias("delay")).groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("late_readings"),
-        F.expr("CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY delay) AS BIGINT)").alias("median_delay"),
-        F.expr("CAST(percentile_disc(0.9) WITHIN GROUP (ORDER BY delay) AS BIGINT)").alias("p90_delay"),
-        F.max("delay").alias("max_delay"))
+    late = checkpointed(delayed.select("station_id", seconds.alias("delay")))
+    return exact_percentiles(late, "station_id", "delay", {"median_delay": 50, "p90_delay": 90}).select(
+        "station_id", F.col("count").alias("late_readings"), "median_delay", "p90_delay", F.col("max").alias("max_delay"))
+
+
+def station_monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder each month was at each station than that month of the year usually is there.
+
+    The log is added up once, by station and month. The normal of a calendar month comes from
+    the sums of its years, so every reading weighs the same.
+    """
+    r = distinct_readings(load(spark, data_dir, "weather_log")).where("station_id is not null")
+    months = r.groupBy("station_id", F.year("obs_time").alias("yr"), F.month("obs_time").alias("mon")).agg(
+        F.sum("reading").alias("total"), F.count(F.lit(1)).alias("n"))
+    usual = Window.partitionBy("station_id", "mon")
+    means = months.select("station_id", "yr", "mon", (F.col("total") / F.col("n")).alias("mean_reading"),
+                          (F.sum("total").over(usual) / F.sum("n").over(usual)).alias("normal_reading"))
+    return means.withColumn("anomaly", F.col("mean_reading") - F.col("normal_reading"))
 
 
 def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,3 +121,29 @@ FROM ids
 WEATHER_LOG_ROWS_SQL = "SELECT reading_id, station_id, feed, line, received_at FROM weather_log"
 
 WEATHER_QUARANTINE_LINES_SQL = "WITH " + VALID_READINGS_CTE + "SELECT * FROM invalid"
+
+WEATHER_BY_STATION_PARTITIONS_SQL = "WITH " + VALID_READINGS_CTE + """
+SELECT reading_id, station_id, CAST(obs_time AS TIMESTAMP) AS obs_time, reading FROM readings
+"""
+
+STATION_MONTHLY_ANOMALIES_SQL = "WITH " + VALID_READINGS_CTE + """
+, months AS (
+  SELECT station_id, CAST(year(obs_time) AS INTEGER) AS yr, CAST(month(obs_time) AS INTEGER) AS mon, sum(reading) AS total, count(*) AS n
+  FROM readings WHERE station_id IS NOT NULL GROUP BY ALL
+), means AS (
+  SELECT station_id, yr, mon, CAST(total AS DOUBLE) / n AS mean_reading,
+         CAST(sum(total) OVER w AS DOUBLE) / sum(n) OVER w AS normal_reading
+  FROM months WINDOW w AS (PARTITION BY station_id, mon)
+)
+SELECT *, mean_reading - normal_reading AS anomaly FROM means
+"""
+
+LATE_READING_REPORT_SQL = "WITH " + VALID_READINGS_CTE + """
+, delays AS (
+  SELECT station_id, epoch_us(received_at) - epoch_us(obs_time + CASE feed WHEN 'fixed' THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END) AS us FROM readings
+), late AS (
+  SELECT station_id, us // 1000000 AS delay FROM delays WHERE us > 86400000000
+)
+SELECT station_id, count(*) AS late_readings, quantile_disc(delay, 0.5) AS median_delay, quantile_disc(delay, 0.9) AS p90_delay, max(delay) AS max_delay
+FROM late GROUP BY station_id
+"""

@@ -80,3 +80,12 @@ def test_deleting_from_a_column_equals_deleting_its_cells(spark):
                ("r", "info", "name", 9, "n")]
     cells = spark.createDataFrame(rows_in, "row_key string, family string, qualifier string, version long, cell_value string")
     assert rows(C.delete_newest_of_column(cells, "info", "age")) == [("r", "info", "age", 1, "x"), ("r", "info", "name", 9, "n")]
+
+
+def test_change_feed_leads_from_the_old_to_the_merged_table(spark, odd_dir, fresh_output):
+    values = lambda df: {r[:3]: r[4] for r in rows(df.select(*C.CELL_COLUMNS))}
+    before = values(C.current_cells(profiles._cells(spark, odd_dir)))
+    after = values(profiles.put_cells(spark, odd_dir))
+    feed = rows(profiles.profile_change_feed(spark, odd_dir))
+    assert {r[:3]: r[4] for r in feed} == {k: v for k, v in after.items() if before.get(k) != v} and feed
+    assert all(before.get(r[:3]) == r[3] for r in feed)

@@ -170,6 +170,31 @@ def test_late_messages_join_visits_across_restarts(spark, tmp_path, fresh_output
     assert rows(streams.stream_access_sessions(spark, str(tmp_path))) == plain_visits(sent)
 
 
+def test_visits_of_the_access_topic(spark, small_dir, fresh_output):
+    sent = []
+    for r in spark.read.parquet(small_dir + "/topic_messages.parquet").where("topic = 'access' and msg_value is not null").collect():
+        pieces = bytes(r.msg_value).decode("utf-8", "replace").split(",")
+        sent += [(pieces[1], r.msg_time)] if len(pieces) > 1 else []
+    assert rows(streams.stream_access_sessions(spark, small_dir)) == plain_visits(sent)
+
+
+def test_late_payments_settle_carts(spark, tmp_path, fresh_output):
+    """Every cart is compared with every payment; users, pages and times are made up."""
+    schema = "topic string, partition_id int, msg_offset long, msg_time timestamp_ntz, msg_key binary, msg_value binary"
+    rng, t0, day = random.Random(3), dt.datetime(2024, 3, 30), dt.timedelta(hours=24)
+    fixed = [("ann", "/cart", t0), ("ann", "/pay", t0 + day), ("bob", "/cart", t0), ("bob", "/pay", t0 + day + dt.timedelta(microseconds=1)),
+             ("cy", "/cart", t0), ("cy", "/pay", t0), ("dee", "/pay", t0), ("dee", "/cart", t0 + dt.timedelta(seconds=1)), ("eve", "/cart/", t0)]
+    mixed = [(rng.choice("xyz"), rng.choice(["/cart", "/pay", "/"]), t0 + dt.timedelta(minutes=rng.randrange(60_000))) for _ in range(400)]
+    sent = []
+    for batch in (fixed[::2] + mixed[::2], fixed[1::2] + mixed[1::2]):
+        data = [("access", 0, len(sent) + i, t, None, f"{i},{u},{page},200".encode()) for i, (u, page, t) in enumerate(batch)]
+        spark.createDataFrame([*data, ("access", 1, len(sent), t0, None, b"1,ann")], schema).write.mode("append").parquet(str(tmp_path / "topic_messages.parquet"))
+        sent += batch
+        pays = [(u, t) for u, page, t in sent if page == "/pay"]
+        expected = [(0, i, u, t) for i, (u, page, t) in enumerate(sent) if page == "/cart" and not any(v == u and t <= p <= t + day for v, p in pays)]
+        assert rows(streams.stream_abandoned_carts(spark, str(tmp_path))) == expected
+
+
 def test_delete_statement_is_written_in_the_database_dialect(spark):
     deletes = {db: JdbcBatchSink(f"jdbc:{db}://host/db", "counts").statements(spark)[1] for db in ("mysql", "postgresql")}
     assert deletes == {"mysql": "DELETE FROM counts WHERE `batch_id` = ?", "postgresql": 'DELETE FROM counts WHERE "batch_id" = ?'}

@@ -1,9 +1,10 @@
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import bloom_join, cogroup, latest_per_key, strict_lookup_join
+from quarry.operators.joins import bloom_bits, bloom_bitset, bloom_join, bloom_might_contain, cogroup, latest_per_key, strict_lookup_join
 from quarry.plans import weather
 from quarry.session import job_output
 from quarry.sources.records import weather_fields
@@ -234,3 +235,39 @@ def test_current_stations_are_those_of_the_history(spark, tmp_path, fresh_output
     at = dt.datetime(2020, 1, 1)
     weather.current_stations(spark, _tables(spark, tmp_path, [], [("a", "A", at), ("b", "B", at)]))
     assert rows(weather.current_stations(spark, _tables(spark, tmp_path, [], [("a", "A2", at + dt.timedelta(1))]))) == [("a", "A2", at + dt.timedelta(1))]
+
+
+def test_monthly_anomalies_weigh_every_reading_alike(spark, tmp_path):
+    at = dt.datetime(2021, 1, 1)
+    lines = [("s", "202001011"), ("s", "202001313"), ("s", "2021010111"), ("s", "202002019"), ("t", "202001015"), (None, "202001015"), ("s", "bad")]
+    log = [(i, s, "fixed", line, at) for i, (s, line) in enumerate(lines)]
+    assert rows(weather.station_monthly_anomalies(spark, _tables(spark, tmp_path, log + log[:1], []))) == [
+        ("s", 2020, 1, 2.0, 5.0, -3.0), ("s", 2020, 2, 9.0, 9.0, 0.0), ("s", 2021, 1, 11.0, 5.0, 6.0), ("t", 2020, 1, 5.0, 5.0, 0.0)]
+
+
+def test_bloom_filter_grows_with_the_keys(spark):
+    keys = spark.range(1_000_000).select(F.col("id").cast("string").alias("k"))
+    bits = bloom_bits(keys, "k")
+    assert bloom_bits(keys.limit(500), "k") == 10_000 and bits > 9_000_000
+    held = bloom_bitset(keys, "k", bits).scalar()
+    probe = spark.range(990_000, 1_100_000).select(F.col("id"), F.col("id").cast("string").alias("k"))
+    passed = probe.where(bloom_might_contain(held, F.col("k"), bits, 6))
+    assert passed.where("id < 1000000").count() == 10_000 and passed.where("id >= 1000000").count() < 2_000
+
+
+def test_warming_trend_matches_least_squares(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    log = []
+    for station in ("a", "b", "few", "one"):
+        for _ in range({"few": 4, "one": 1}.get(station, 300)):
+            t = dt.datetime(1950, 1, 1) + dt.timedelta(seconds=int(rng.integers(70 * 31_000_000)))
+            log.append((len(log), station, "tsv", f"{t:%Y-%m-%d %H:%M:%S}\t{int(t.month * 3 + (t.year - 1980) / 7 + rng.normal(0, 4))}c", t))
+    found = {r[0]: r[1:] for r in rows(weather.station_warming_trend(spark, _tables(spark, tmp_path, log + log[:9], [])))}
+    assert found["one"] == (1, None, None) and len(found) == 4 and found["few"][2] is None
+    for station in ("a", "b"):
+        mine = [(r[4], int(r[3].split("\t")[1][:-1])) for r in log if r[1] == station]
+        x = np.array([[t.month == m for m in range(1, 13)] + [(t - dt.datetime(1985, 1, 1)) / dt.timedelta(days=3652.5)] for t, _ in mine], dtype=float)
+        y = np.array([v for _, v in mine], dtype=float)
+        beta, rest, *_ = np.linalg.lstsq(x, y)
+        error = np.sqrt(rest[0] / (len(y) - 13) * np.linalg.inv(x.T @ x)[-1, -1])
+        assert np.allclose(found[station], (300, beta[-1], error), atol=1e-9)
