@@ -34,8 +34,8 @@ SWITCH = 12.0
 LOUDEST = 6.0
 #: A language uses a script when at least this share of its words does.
 SCRIPT_SHARE = 0.02
-#: Words remembered at most; most words are rare, so a larger memory gains little.
-MEMO = 50_000
+#: Words remembered at most. The common ones come early, and most others never come again.
+MEMO = 150_000
 
 #: First code points of Unicode script ranges, in order.
 SCRIPTS = (
@@ -88,15 +88,23 @@ class LanguageModel:
         return [max(t - best, -LOUDEST) for t in total]
 
     def score_table(self, words: Sequence[str]) -> np.ndarray:
-        """One row of language scores for each word; rows of known words are kept."""
-        if self.rows is None or len(self.memo) + len(words) > len(self.rows):
-            self.memo.clear()
-            self.rows = np.zeros((max(MEMO, 2 * len(words)), len(self.languages)))
-        memo = self.memo
+        """One row of language scores for each word; rows of the first ``MEMO`` words are kept."""
+        if self.rows is None:
+            self.rows = np.zeros((MEMO, len(self.languages)))
+        memo, rare = self.memo, {}
         for w in set(words).difference(memo):
-            self.rows[len(memo)] = self.word_scores(w)
-            memo[w] = len(memo)
-        return self.rows[[memo[w] for w in words]]
+            if len(memo) < MEMO:
+                self.rows[len(memo)] = self.word_scores(w)
+                memo[w] = len(memo)
+            else:
+                rare[w] = self.word_scores(w)
+        if not rare:
+            return self.rows[[memo[w] for w in words]]
+        table = self.rows[[memo.get(w, 0) for w in words]]
+        for i, w in enumerate(words):
+            if w in rare:
+                table[i] = rare[w]
+        return table
 
     def label(self, words: Sequence[str]) -> list[tuple[int, int, int]]:
         """Spans (first word, end word, language number) of the best sequence."""

@@ -17,7 +17,7 @@ NUMBERS = "0-9²³¹¼½¾"
 LATIN_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^\\s{LETTERS}{NUMBERS}]+")
 #: The capital dotted I lowers to two characters, so it is left out here.
 NOT_LATIN = re.compile("[^\x21-\x7e\xa1-įı-ſ]|<\\|")
-#: Words remembered at most before starting afresh. Most words are rare, so a larger memory gains little.
+#: Words remembered at most. The common ones come early, and most others never come again.
 MEMO = 50_000
 
 
@@ -50,7 +50,9 @@ class WordTokenizer:
 
     def _piece(self, piece: str) -> bytes:
         shown = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-        self.pieces[piece] = ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(shown)])
+        ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(shown)])
+        if len(self.pieces) < MEMO:
+            self.pieces[piece] = ids
         return ids
 
     def _word(self, word: str) -> bytes:
@@ -65,16 +67,15 @@ class WordTokenizer:
         self.pieces.clear()
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        for memo in (self.words, self.pieces):
-            if len(memo) > MEMO:
-                memo.clear()
         words, encoded = self.words, []
         for text in texts:
             if NOT_SPACE.search(text):
                 encoded.append(self._whole(text))
                 continue
             split = text.split()
-            for w in set(split).difference(words):
-                words[w] = self._word(w)
-            encoded.append(b"".join([words[w] for w in split]))
+            new = {w: self._word(w) for w in set(split).difference(words)}
+            if len(words) < MEMO:
+                words.update(new)
+                new = {}
+            encoded.append(b"".join([new[w] if w in new else words[w] for w in split] if new else [words[w] for w in split]))
         return encoded

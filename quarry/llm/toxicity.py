@@ -37,8 +37,8 @@ DRIFT = 1.0
 #: A repeated word counts again after this many words; passing them costs more than one word brings.
 REPEAT = 30
 LEAST_DOCS = 2
-#: Words remembered at most; most words are rare, so a larger memory gains little.
-MEMO = 50_000
+#: Words remembered at most. The common ones come early, and most others never come again.
+MEMO = 100_000
 
 
 def features(words: Iterable[str]) -> set[str]:
@@ -70,9 +70,8 @@ class ToxicityModel:
         if known is None:
             table = self.log_odds
             known = max(0.0, next((table[f] for f in (word, *parents(word)) if f in table), 0.0))
-            if len(self.memo) > MEMO:
-                self.memo.clear()
-            self.memo[word] = known
+            if len(self.memo) < MEMO:
+                self.memo[word] = known
         return known
 
     def segments(self, words: Sequence[str]) -> list[tuple[int, int, float]]:
