@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quarry.operators.pairs import self_pairs, shuffle_partitions
-from quarry.session import checkpoint_root, checkpointed, remove_folder
+from quarry.operators.ranking import with_global_position
+from quarry.session import checkpoint_root, checkpointed, remove_folder, saved
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_iter: int = 50,
@@ -24,6 +25,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
     passing nothing on. Rounds stop after the first whose mean absolute change is
     below ``tol``, or after ``max_iter``.
 
+    Pages are numbered first, as every round moves the ids of all link targets,
+    and whole numbers are much smaller than names.
     Links are collapsed to (src, dst, weight) once and hash-partitioned by
     ``src``, those of a page with more than ``links_per_task`` targets over several
     partitions, to which only its one rank row is copied; each round joins them with the ranks, sums contributions per target
@@ -38,10 +41,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
     """
     links = edges.where(F.col("dst").isNotNull())
     nodes = edges.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
-    n_nodes = nodes.count()
+    names = saved(with_global_position(nodes, [F.asc("node")], "id"))
+    n_nodes = names.count()
     parts = num_partitions or max(1, -(-n_nodes // nodes_per_partition))
     if n_nodes == 0:
         return nodes.select("node", F.lit(1.0).alias("rank"))
+    number = lambda side: names.select(F.col("node").alias(side), F.col("id").alias(f"_{side}"))
+    links = saved(links.join(number("src"), "src").join(number("dst"), "dst").select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
     outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = (links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_mult"))
                 .join(outdeg, "src")
@@ -55,7 +61,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
             "_part", F.pmod(F.xxhash64("dst"), F.coalesce("_parts", F.lit(1))).cast("int")).drop("_parts")
     on = ["src", "_part"] if has_hubs else ["src"]
     weighted = checkpointed(weighted.repartition(parts, *on))
-    ranks = checkpointed(nodes.select("node", F.lit(1.0).alias("rank")).repartition(parts, "node"))
+    ranks = checkpointed(names.select(F.col("id").alias("node"), F.lit(1.0).alias("rank")).repartition(parts, "node"))
     base = (1.0 - damping) / n_nodes
     for round_no in range(max_iter):
         sent = ranks.select(F.col("node").alias("src"), "rank")
@@ -79,7 +85,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
             previous.unpersist()
         if obs.get["delta"] < tol:
             break
-    return ranks
+    return names.join(ranks.withColumnRenamed("node", "id"), "id").select("node", "rank")
 
 
 def steps_from(edges: DataFrame, nodes: DataFrame, start: str) -> DataFrame:

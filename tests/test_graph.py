@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+from quarry.operators import graph
 from quarry.operators.graph import friend_pairs, friend_suggestions, pagerank
 from quarry.plans import graphs
 from quarry.sources.records import friend_edges
@@ -39,6 +40,14 @@ def test_hub_links_spread_over_tasks_without_changing_ranks(spark):
     assert plain == spread and len(plain) == 61
 
 
+def test_rounds_move_numbers_instead_of_page_names(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(graph, "checkpointed", lambda df: kept.append(df.schema) or df.checkpoint())
+    edges = spark.createDataFrame([("a" * 500, "b"), ("b", "a" * 500), ("c", None)], "src string, dst string")
+    assert {r.node for r in pagerank(edges, max_iter=2).collect()} == {"a" * 500, "b", "c"}
+    assert kept and not any(f.dataType.typeName() == "string" for schema in kept for f in schema)
+
+
 def test_link_edges_and_pagerank_match_brute_force(spark, odd_dir):
     import pyarrow.parquet as pq
 
