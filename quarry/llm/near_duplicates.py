@@ -16,6 +16,7 @@ they also get a key for every part that a similar set may share with them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Container, Iterable, Iterator, Sequence
 from itertools import combinations, groupby
 
@@ -42,7 +43,7 @@ SKETCH_SHINGLES = 1200
 SKETCH_BITS = 4096
 #: Sampled differences stay below their mean plus this many standard deviations.
 DEVIATIONS = 6
-#: Sketches compared with each other at once; a larger group is dealt into cells of pairs of chunks.
+#: Sketches in a chunk; a group of more than two chunks is dealt into cells of pairs of chunks.
 CHUNK = 1500
 #: So many doubtful pairs of a set are tried at first, and so many times more in each further round.
 PATIENCE = 8
@@ -206,25 +207,45 @@ def close_pairs(ids: Sequence[int], sizes: np.ndarray, groups: np.ndarray, sketc
                 root[mine] = other
 
 
+def with_cells(members: DataFrame, tasks: int) -> DataFrame:
+    """``members`` (id, and the number of ``members`` of its key) with each cell (``x``, ``y``) of two chunks that it is compared in.
+
+    A cell compares all its rows, so any cell of a chunk covers the pairs within it,
+    and up to two chunks need one cell only. There are no more chunks than give each
+    task a cell: the copies of a row are limited, however frequent its key is.
+    """
+    most = 2 + math.isqrt(2 * tasks)
+    chunks = F.least(F.ceil(F.col("members") / CHUNK).cast("int"), F.lit(most))
+    dealt = members.withColumn("chunks", chunks).withColumn("chunk", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int"))
+    others = F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: other != F.col("chunk"))
+    return (dealt.withColumn("other", F.explode(F.when(F.col("chunks") > 2, others).otherwise(F.array(F.lit(0)))))
+            .withColumn("x", F.when(F.col("chunks") > 2, F.least("chunk", "other")).otherwise(0))
+            .withColumn("y", F.when(F.col("chunks") > 2, F.greatest("chunk", "other")).otherwise(0)).drop("members", "chunks", "chunk", "other"))
+
+
+def unsettled(shared: DataFrame, failed: DataFrame) -> DataFrame:
+    """The rows of ``shared`` whose key has both sets of a pair of ``failed``.
+
+    Where all pairs given for a key turned out similar, its near members are connected.
+    """
+    of = lambda side: shared.select("key", F.col("id").alias(side))
+    return shared.join(failed.join(of("a"), "a").join(of("b"), ["key", "b"]).select("key").distinct(), "key", "left_semi")
+
+
 def remaining_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, failed: DataFrame, patience: int) -> DataFrame:
     """Pairs (``a``, ``b``) of sets that share a key and may be similar, but are not connected yet.
 
-    Keys with the same members are compared once. Members are compared chunk by
-    chunk, so that no task holds more than two chunks of a frequent key. ``failed``
-    holds pairs that were checked in vain.
+    Keys with the same members are compared once, those of a frequent key in cells
+    of two chunks. ``failed`` holds pairs that were checked in vain.
     """
     labelled = shared.select("key", "id", "band").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = (labelled.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.bit_xor(F.xxhash64("id")).alias("digest"))
              .where("low <> high").groupBy("members", "digest").agg(F.min("key").alias("key")))
-    chunks = F.ceil(F.col("members") / CHUNK).cast("int")
-    mine = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
-    cells = (labelled.join(mixed, "key").withColumn("chunks", chunks).withColumn("chunk", mine)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-             .select("key", "band", "id", "component", F.least("chunk", "other").alias("x"), F.greatest("chunk", "other").alias("y"))
+    parts = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = (with_cells(labelled.join(mixed.drop("digest"), "key"), parts)
              .join(sketches, ["id", "band"])
              .join(failed.groupBy(F.col("b").alias("id")).agg(F.collect_set("a").alias("failed")), "id", "left"))
-    parts = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (cells.repartition(parts, "key", "x", "y").sortWithinPartitions("key", "x", "y", "id")
                .select("key", "x", "y", "band", "id", "component", "n", "sketch", "failed"))
 
@@ -294,9 +315,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text_col: str =
 
     tested = scratch.save(nearest_hubs(shared, sketches))
     links = scratch.save(similar_pairs(tested, texts, scratch))
-    labels, patience = components(links, scratch), PATIENCE
+    labels, patience, open_keys = components(links, scratch), PATIENCE, shared
     while True:
-        pairs = scratch.save(remaining_pairs(shared, sketches, labels, tested.join(links, ["a", "b"], "left_anti"), patience))
+        pairs = scratch.save(remaining_pairs(open_keys, sketches, labels, tested.join(links, ["a", "b"], "left_anti"), patience))
         if pairs.isEmpty():
             break
         found = scratch.save(similar_pairs(pairs, texts, scratch))
@@ -304,6 +325,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text_col: str =
         if not found.isEmpty():
             links = scratch.save(links.union(found))
             labels = components(links, scratch)
+        open_keys = scratch.save(unsettled(open_keys, pairs.join(found, ["a", "b"], "left_anti")))
     counts = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count(F.lit(1)).alias("n_links"))
     grouped = scratch.save(
         classes.join(labels.withColumnRenamed("id", "first"), "first", "left").join(counts, "first", "left")

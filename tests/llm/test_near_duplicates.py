@@ -65,6 +65,23 @@ def test_groups_match_all_pairs(spark, tmp_path, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == brute(rows) and len(out) == len(rows)
 
 
+def test_cells_hold_every_pair_with_few_copies(spark):
+    chunk = near_duplicates.CHUNK
+    for members, copies in [(2, 1), (2 * chunk, 1), (5 * chunk, 4), (40 * chunk, 5)]:
+        cells = near_duplicates.with_cells(spark.range(members).withColumn("members", F.lit(members)), tasks=8).persist()
+        assert cells.count() == members * copies
+        some = cells.where("id % 997 < 2")
+        pairs = some.join(some.withColumnRenamed("id", "other"), ["x", "y"]).select("id", "other").distinct().count()
+        assert pairs == some.select("id").distinct().count() ** 2
+        cells.unpersist()
+
+
+def test_only_keys_with_a_failed_pair_are_compared_again(spark):
+    shared = spark.createDataFrame([(7, 1), (7, 2), (7, 3), (8, 1), (8, 3), (9, 2), (9, 3)], "key long, id long")
+    left = near_duplicates.unsettled(shared, spark.createDataFrame([(1, 2)], "a long, b long"))
+    assert sorted(map(tuple, left.collect())) == [(7, 1), (7, 2), (7, 3)]
+
+
 def test_sketch_distance_bounds_the_difference():
     rng = np.random.default_rng(1)
     for _ in range(50):
