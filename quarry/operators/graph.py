@@ -15,7 +15,7 @@ from quarry.session import checkpoint_root, checkpointed, remove_folder, saved
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_iter: int = 50,
              num_partitions: int | None = None, nodes_per_partition: int = 200_000,
-             checkpoint_every: int = 1, links_per_task: int = 1_000_000) -> DataFrame:
+             checkpoint_every: int = 5, links_per_task: int = 1_000_000) -> DataFrame:
     """PageRank of every node of ``edges(src, dst)`` (a null ``dst`` marks a page
     without links).
 
@@ -30,11 +30,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
     Links are collapsed to (src, dst, weight) once and hash-partitioned by
     ``src``, those of a page with more than ``links_per_task`` targets over several
     partitions, to which only its one rank row is copied; each round joins them with the ranks, sums contributions per target
-    (partial aggregation absorbs hub pages) and writes the new ranks to the
-    checkpoint folder, which cuts the lineage. With ``checkpoint_every`` > 1 the
-    ranks are persisted in between instead, so a lost executor costs at most
-    that many rounds of recomputation; measured locally, writing every round
-    was as fast. The round's mean change is gathered by an
+    (partial aggregation absorbs hub pages). Every ``checkpoint_every`` rounds the
+    new ranks are written to the checkpoint folder, which cuts the lineage. In
+    between they are persisted, as writing them each time takes a third of all
+    bytes moved; a lost executor costs at most that many rounds of
+    recomputation. The round's mean change is gathered by an
     ``Observation`` during the same pass that materialises the ranks. Unless given, the
     number of partitions grows with the node count (``nodes_per_partition``),
     so small graphs do not pay for many tiny tasks every round.
@@ -85,6 +85,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 0.001, max_it
             previous.unpersist()
         if obs.get["delta"] < tol:
             break
+    if ranks.is_cached:
+        last = ranks
+        ranks = checkpointed(last)
+        last.unpersist()
     return names.join(ranks.withColumnRenamed("node", "id"), "id").select("node", "rank")
 
 

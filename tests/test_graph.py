@@ -3,6 +3,7 @@ from collections import defaultdict
 from quarry.operators import graph
 from quarry.operators.graph import friend_pairs, friend_suggestions, pagerank
 from quarry.plans import graphs
+from quarry.session import checkpointed
 from quarry.sources.records import friend_edges
 from tests.conftest import rows, sort_rows, write_tables
 
@@ -128,3 +129,16 @@ def test_degrees_of_separation(spark, tmp_path):
     for lines, start in ((chain + apart, "vip00"), (chain, "nobody"), ([], "vip00"), (["a b", "vip00"], "vip00")):
         d = write_tables(spark, str(tmp_path), friend_lists=([("/f", l) for l in lines], "path string, line string"))
         assert rows(graphs.degrees_of_separation(spark, d, start)) == plain_steps(lines, start)
+
+
+def test_pagerank_writes_few_rounds_and_keeps_nothing_in_memory(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "checkpointed", lambda df: written.append(df.columns) or checkpointed(df))
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("d", "a")], "src string, dst string")
+    cached = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    before = cached()
+    ranks = {r.node: r["rank"] for r in graph.pagerank(edges, tol=0.0, max_iter=12).collect()}
+    assert written.count(["node", "rank"]) == 4  # the first ranks, rounds 5 and 10, and the last
+    assert cached() <= before
+    every = {r.node: r["rank"] for r in graph.pagerank(edges, tol=0.0, max_iter=12, checkpoint_every=1).collect()}
+    assert ranks.keys() == every.keys() and all(abs(ranks[n] - every[n]) < 1e-12 for n in every)
