@@ -38,6 +38,21 @@ def test_per_batch_running_and_restart(spark, tmp_path):
     assert rows(sql) == rows(per_batch)
 
 
+def test_running_counts_keep_one_state_partition_per_core(spark, tmp_path):
+    land, base = tmp_path / "in", tmp_path / "job"
+    land.mkdir()
+    usual, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", cores + 5)
+    try:
+        for n, expected in ((1, [("a", 2), ("b", 1)]), (2, [("a", 4), ("b", 2)])):  # the second run resumes the first
+            _land(str(land), f"f{n}.txt", ["a b a"], n * 1_000_000)
+            assert rows(streams.running_file_word_count(spark, str(land), str(base))) == expected
+            assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([p for p in (base / "checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]) == cores
+
+
 def test_replayed_batches_replace_their_rows(spark, tmp_path):
     counts = spark.createDataFrame([("a", 2)], "word string, cnt bigint")
     sink = BatchFolderSink(str(tmp_path / "sink"))
