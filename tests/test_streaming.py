@@ -2,6 +2,8 @@ import datetime as dt
 import os
 import random
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quarry.plans import streams
@@ -38,6 +40,35 @@ def test_per_batch_running_and_restart(spark, tmp_path):
     assert rows(sql) == rows(per_batch)
 
 
+def test_folders_filled_in_turn_are_read_side_by_side(spark, tmp_path):
+    folders = [tmp_path / f"in{k}" for k in range(3)]
+    for folder in folders:
+        folder.mkdir()
+    for use_sql in (False, True):
+        base = str(tmp_path / f"job{use_sql}")
+        for n in range(5 if not use_sql else 0):
+            _land(str(folders[n % 3]), f"f{n}.txt", [f"w{n} all"], 1_000_000 + n)
+        expected = sorted((n, w, 1) for n in range(5) for w in (f"w{n}", "all"))
+        assert rows(streams.file_word_count(spark, [str(f) for f in folders], base, use_sql)) == expected
+    _land(str(folders[2]), "f5.txt", ["late"], 2_000_000)
+    assert rows(streams.file_word_count(spark, [str(f) for f in folders], base, True)) == [*expected, (5, "late", 1)]
+
+
+def test_a_failed_stream_stops_the_others(spark, tmp_path):
+    (tmp_path / "good").mkdir()
+    (tmp_path / "bad").mkdir()
+    _land(str(tmp_path / "bad"), "f.txt", ["a"], 1_000_000)
+
+    def fail(counts, batch_id):
+        raise ValueError("no room for the counts")
+
+    good = wc.per_batch_file_word_count(spark, str(tmp_path / "good"), lambda *_: None, str(tmp_path / "c1"), trigger={"processingTime": "1 second"})
+    bad = wc.per_batch_file_word_count(spark, str(tmp_path / "bad"), fail, str(tmp_path / "c2"))
+    with pytest.raises(StreamingQueryException, match="no room"):
+        streams._run(good, bad)
+    assert not good.isActive
+
+
 def test_running_counts_keep_one_state_partition_per_core(spark, tmp_path):
     land, base = tmp_path / "in", tmp_path / "job"
     land.mkdir()
